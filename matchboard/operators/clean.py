@@ -32,16 +32,19 @@ def lineup_column(raw: DataFrame, roster: Sequence[RosterEntry]) -> Column:
     return F.array(*elements).cast(LINEUP)
 
 
-def normalize_log(raw: DataFrame, roster: DataFrame | Sequence[RosterEntry]) -> DataFrame:
+def normalize_log(
+    raw: DataFrame, roster: DataFrame | Sequence[RosterEntry], keep: Sequence[str] = ()
+) -> DataFrame:
     """Typed matches from the raw export (after null spellings became null).
 
     Coerces id and year to whole numbers and the date to a zone-free timestamp,
     with bad values as null; strips the side; keeps season, month, map, mode and
     outcome as typed; folds the roster's column pairs into ``lineup``. Columns
-    the export lacks read as null. One output row per input row.
+    the export lacks read as null. One output row per input row. Columns named
+    in ``keep`` are passed through after the matches columns.
     """
     entries = roster_entries(roster)
-    return raw.select(
+    typed = raw.select(
         F.col("sheet_row").cast("bigint").alias("sheet_row"),
         integral(_optional(raw, "match_id"), "bigint").alias("match_id"),
         parse_played_at(_optional(raw, "date")).alias("played_at"),
@@ -53,4 +56,6 @@ def normalize_log(raw: DataFrame, roster: DataFrame | Sequence[RosterEntry]) ->
         strip(_optional(raw, "attack_def")).alias("side"),
         _optional(raw, "win_lose").alias("outcome"),
         lineup_column(raw, entries).alias("lineup"),
-    ).to(MATCHES_SCHEMA)
+        *keep,
+    )
+    return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in MATCHES_SCHEMA.fields], *keep)

@@ -12,7 +12,9 @@ from matchboard.functions.numbers import integral
 from matchboard.functions.text import key, strip
 from matchboard.operators.games import LOSE, WIN
 from matchboard.operators.rates import KNOWN_SIDES
+from matchboard.operators.clean import normalize_log
 from matchboard.schema import MATCH_COLUMNS
+from matchboard.sources.versions import new_version
 
 # Validation checks in report order.
 CHECKS = (
@@ -85,34 +87,44 @@ def log_validation(raw: DataFrame) -> DataFrame:
     )
 
 
-def flag_rows(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Cleaned rows with ``reasons`` (problems in report order; empty when fit)
-    and the raw id, date and year cells they came from."""
+def flag_rows(raw: DataFrame, roster) -> DataFrame:
+    """Cleaned rows (as ``normalize_log``) with ``reasons`` (problems in report
+    order; empty when fit) and the raw id, date and year cells they came from,
+    in one pass over the export."""
     flags = _problems(raw)
     reasons = F.filter(
         F.array(*[F.when(flags[name], F.lit(name)) for name in QUARANTINE_REASONS]), lambda r: r.isNotNull()
     )
     flagged_raw = raw.select(
-        "sheet_row",
+        "*",
         reasons.alias("reasons"),
         F.col("match_id").alias("raw_match_id"),
         F.col("date").alias("raw_date"),
         F.col("year").alias("raw_year"),
     )
-    return cleaned.join(flagged_raw, ["sheet_row"])
+    return normalize_log(flagged_raw, roster, keep=QUARANTINE_COLUMNS[1:])
+
+
+QUARANTINE_COLUMNS = ["sheet_row", "reasons", "raw_match_id", "raw_date", "raw_year"]
 
 
-def split_quarantine(raw: DataFrame, cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows in the matches schema, quarantined rows with their reasons).
+def write_quarantine(raw: DataFrame, roster, root: str) -> tuple[str, str]:
+    """Write the clean rows to ``root/clean`` and the quarantined rows to
+    ``root/quarantined``, each as a new complete version; returns both folders.
 
-    Both sides derive from the same row-wise flags: no aggregation, and the
-    join pairs each sheet row's raw cells with its cleaned values.
+    The flags are computed once and frozen with the clean table, so the two
+    tables always split the same rows even if the export changes meanwhile.
     """
-    flagged = flag_rows(raw, cleaned)
+    flagged_path = new_version(f"{root.rstrip('/')}/flagged")
+    flag_rows(raw, roster).write.mode("errorifexists").parquet(flagged_path)
+    spark = raw.sparkSession
+    flagged = spark.read.parquet(flagged_path)
     fit = F.size("reasons") == 0
-    clean = flagged.where(fit).select(*MATCH_COLUMNS)
-    quarantined = flagged.where(~fit).select("sheet_row", "reasons", "raw_match_id", "raw_date", "raw_year")
-    return clean, quarantined
+    clean_path = new_version(f"{root.rstrip('/')}/clean")
+    flagged.where(fit).select(*MATCH_COLUMNS).write.mode("errorifexists").partitionBy("season").parquet(clean_path)
+    quarantined_path = new_version(f"{root.rstrip('/')}/quarantined")
+    flagged.where(~fit).select(*QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(quarantined_path)
+    return clean_path, quarantined_path
 
 
 def duplicate_matches(matches: DataFrame) -> DataFrame:

@@ -1,18 +1,35 @@
 """Named jobs over a data folder holding ``match_log``, ``roster`` and ``asset_files``.
 
 Each function takes ``(spark, data_dir)`` and returns a DataFrame, applying the
-dashboard's defaults: every roster player, no period filter, ``min_games = 5``.
+dashboard's defaults: every roster player, no period filter, ``min_games = 5``,
+the roster's slot-1 player as the main player. Jobs that publish tables write
+them under the session's shared checkpoint folder (see ``session``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from matchboard.operators import assets as asset_ops
+from matchboard.operators import breakdowns, domains, history, leaders, models, profile, quality, rates, teams, trends
 from matchboard.operators import games as games_ops
-from matchboard.operators import rates
-from matchboard.plans import tables
+from matchboard.operators.dashboard import dashboard
+from matchboard.plans import publish, tables
+from matchboard.session import new_work_folder
+from matchboard.sources import snapshot
 
 MIN_GAMES = 5
+# Period of the period filter's example run: March 2025 as typed, no season.
+EXAMPLE_YEAR = 2025
+EXAMPLE_MONTH = "March"
+# Hero of the single-hero views' example runs.
+EXAMPLE_HERO = "Brakka"
+# History page defaults: the view starts at 10 rows; the paging example asks
+# for 25 rows after the first 10; the end-to-end page shows 50.
+RECENT_PAGE = 25
+RECENT_OFFSET = 10
+HISTORY_PAGE = 50
 
 
 # Scans and cleaning
@@ -32,13 +49,23 @@ def decided_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches of March 2025 as typed (no season given)."""
-    return games_ops.in_period(tables.matches(spark, data_dir), season=None, year=2025, month="March")
+    return games_ops.in_period(tables.matches(spark, data_dir), year=EXAMPLE_YEAR, month=EXAMPLE_MONTH)
 
 
 def player_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.games(spark, data_dir)
 
 
+# Snapshots
+
+
+def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the cleaned log as a new snapshot version and reads it back."""
+    root = new_work_folder(spark, "snapshots")
+    path = snapshot.write_snapshot(tables.matches(spark, data_dir), root)
+    return snapshot.read_snapshot_at(spark, path)
+
+
 # Win rates and counts
 
 
@@ -125,3 +152,231 @@ def map_share_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hero_map_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.hero_map_winrate(tables.games(spark, data_dir), MIN_GAMES)
+
+
+# Map-by-side views and the heatmap
+
+
+def qualified_map_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = breakdowns.qualified(tables.games(spark, data_dir), "map_name", MIN_GAMES)
+    return rows.select("sheet_row", "player", "map_name", "side", "outcome", "hero", "role")
+
+
+def map_side_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.map_side_winrate(tables.games(spark, data_dir), MIN_GAMES)
+
+
+def map_side_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.map_side_plays(tables.games(spark, data_dir))
+
+
+def role_map_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.role_map_heatmap(tables.games(spark, data_dir))
+
+
+# Picks and the scorecard
+
+
+def most_played_hero(spark: SparkSession, data_dir: str) -> DataFrame:
+    return leaders.most_played(tables.games(spark, data_dir), "hero")
+
+
+def most_played_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return leaders.most_played(tables.games(spark, data_dir), "map_name")
+
+
+def best_hero(spark: SparkSession, data_dir: str) -> DataFrame:
+    return leaders.best_by_winrate(tables.games(spark, data_dir), "hero", MIN_GAMES)
+
+
+def best_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return leaders.best_by_winrate(tables.games(spark, data_dir), "map_name", MIN_GAMES)
+
+
+def player_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return leaders.scorecard(tables.games(spark, data_dir), MIN_GAMES)
+
+
+# Line-ups
+
+
+def player_pair_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return teams.player_pair_winrate(tables.matches(spark, data_dir), tables.roster(spark, data_dir))
+
+
+def lineup_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return teams.lineup_winrate(tables.matches(spark, data_dir), MIN_GAMES)
+
+
+# Play-order statistics
+
+TREND_COLUMNS = ["player", "game_num", "sheet_row", "match_id", "played_at", "wins", "winrate"]
+
+
+def cumulative_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.running_winrate(tables.games(spark, data_dir)).select(*TREND_COLUMNS)
+
+
+def cumulative_winrate_hero(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.running_winrate(tables.games(spark, data_dir), hero=EXAMPLE_HERO).select(*TREND_COLUMNS)
+
+
+def rolling_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rolling_winrate(trends.running_winrate(tables.games(spark, data_dir)))
+
+
+def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.win_streaks(trends.running_winrate(tables.games(spark, data_dir)))
+
+
+# Match history
+
+
+def history_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    player = tables.main_player(spark, data_dir)
+    rows = history.filter_history(tables.matches(spark, data_dir), player=player)
+    return rows.select("sheet_row", "match_id", "map_name", "outcome", history.player_hero(player).alias("hero"))
+
+
+def history_by_player_hero(spark: SparkSession, data_dir: str) -> DataFrame:
+    player = tables.main_player(spark, data_dir)
+    rows = history.filter_history(tables.matches(spark, data_dir), player=player, hero=EXAMPLE_HERO)
+    return rows.select("sheet_row", "match_id", "map_name", "outcome")
+
+
+def history_by_any_hero(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = history.filter_history(tables.matches(spark, data_dir), hero=EXAMPLE_HERO)
+    return rows.select(
+        "sheet_row", "match_id", "map_name", "outcome", history.hero_users(EXAMPLE_HERO).cast("int").alias("players")
+    )
+
+
+def match_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.match_lineups(tables.matches(spark, data_dir))
+
+
+def match_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.match_feed(tables.matches(spark, data_dir)).select(*history.FEED_COLUMNS)
+
+
+def recent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    page = history.recent(tables.matches(spark, data_dir), RECENT_PAGE, RECENT_OFFSET)
+    return page.select("position", "sheet_row", "match_id", "played_at", "map_name", "outcome")
+
+
+def season_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = history.match_feed(tables.matches(spark, data_dir))
+    breaks = history.season_breaks(feed.select("sheet_row", "match_id", "season"))
+    return breaks.select("position", "sheet_row", "season", "is_break", "label")
+
+
+def match_history_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    player = tables.main_player(spark, data_dir)
+    return history.history_page(
+        tables.matches(spark, data_dir), tables.assets(spark, data_dir), player=player, n=HISTORY_PAGE
+    )
+
+
+def history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the whole feed as a new export version and reads it back."""
+    root = new_work_folder(spark, "history-export")
+    path = history.export_history(tables.matches(spark, data_dir), tables.assets(spark, data_dir), root)
+    return history.read_export(spark, path)
+
+
+# Picker values
+
+
+def period_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return domains.period_values(tables.matches(spark, data_dir))
+
+
+def player_hero_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    player = tables.main_player(spark, data_dir)
+    return domains.heroes_seen(tables.matches(spark, data_dir), player=player)
+
+
+def period_hero_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return domains.heroes_played(tables.games(spark, data_dir))
+
+
+def roster_hero_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return domains.heroes_seen(tables.matches(spark, data_dir))
+
+
+# Images
+
+
+def map_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asset_ops.map_assets(tables.matches(spark, data_dir), tables.assets(spark, data_dir))
+
+
+def hero_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asset_ops.hero_assets(tables.matches(spark, data_dir), tables.assets(spark, data_dir))
+
+
+def missing_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return asset_ops.missing_assets(tables.games(spark, data_dir), tables.assets(spark, data_dir))
+
+
+# Data quality
+
+
+def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.log_validation(tables.raw_log(spark, data_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the clean and the quarantined tables; returns the quarantined rows."""
+    raw = tables.raw_log(spark, data_dir)
+    root = new_work_folder(spark, "quarantine")
+    _, quarantined_path = quality.write_quarantine(raw, tables.roster(spark, data_dir), root)
+    return spark.read.parquet(quarantined_path).select(*quality.QUARANTINE_COLUMNS)
+
+
+def duplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_matches(tables.matches(spark, data_dir))
+
+
+def hero_role_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.hero_role_consistency(tables.games(spark, data_dir))
+
+
+# Profiles at scale
+
+
+def approx_top_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_top_values(tables.raw_log(spark, data_dir), "map_name")
+
+
+def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_distinct_ids(tables.matches(spark, data_dir))
+
+
+# Models
+
+
+def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.outcome_model(tables.matches(spark, data_dir), tables.roster(spark, data_dir))
+
+
+def hero_strength_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    matches = tables.matches(spark, data_dir)
+    return models.hero_strength_model(matches, tables.games(spark, data_dir))
+
+
+# End-to-end views
+
+
+def player_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics page for the slot-1 player, all periods, trend on all heroes."""
+    player = tables.main_player(spark, data_dir)
+    games = tables.games(spark, data_dir).where(F.col("player") == F.lit(player))
+    return dashboard(games, MIN_GAMES)
+
+
+def stats_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes every statistics table for all players and periods; returns the
+    list of published tables with their paths and row counts."""
+    root = new_work_folder(spark, "stats")
+    return publish.materialize_stats(tables.games(spark, data_dir), root, MIN_GAMES)
