@@ -33,6 +33,8 @@ NULL_SPELLINGS = (
 # space, no-break space and the other Unicode spaces. Spark's plain trim() only
 # removes the ASCII space, so stripping uses btrim with this set.
 WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+# The ASCII part of that set, enough for text without multi-byte characters.
+ASCII_WHITESPACE = "".join(ch for ch in WHITESPACE if ord(ch) < 128)
 
 
 def null_spelling_to_null(c: Column | str) -> Column:
@@ -42,9 +44,15 @@ def null_spelling_to_null(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace (null stays null)."""
+    """Remove leading and trailing Unicode whitespace (null stays null).
+
+    btrim's cost grows with the size of its character set, so pure-ASCII text
+    (one byte per character, the common case) is trimmed with the ten ASCII
+    whitespace characters and only other text with the full set.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.btrim(c, F.lit(WHITESPACE))
+    ascii_only = F.length(c) == F.octet_length(c)
+    return F.when(ascii_only, F.btrim(c, F.lit(ASCII_WHITESPACE))).otherwise(F.btrim(c, F.lit(WHITESPACE)))
 
 
 def key(c: Column | str) -> Column:
