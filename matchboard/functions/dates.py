@@ -13,37 +13,30 @@ ISO_MINUTE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
 DAY_FIRST = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
 
 
-def _part(s: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(s, pattern, group).cast("int")
-
-
-def _make(y: Column, m: Column, d: Column, hh: Column, mm: Column) -> Column:
-    return F.try_make_timestamp_ntz(y, m, d, hh, mm, F.lit(0))
+def _int(s: Column, pos: int, length: int) -> Column:
+    return F.substring(s, pos, length).cast("int")
 
 
 def parse_played_at(c: Column | str) -> Column:
-    """A timestamp without time zone, or null for junk and impossible dates."""
+    """A timestamp without time zone, or null for junk and impossible dates.
+
+    One CASE tries the layouts in order of frequency; each is recognised by its
+    pattern and then read by position (or by the '.' separators), which is
+    cheaper than extracting every field with a regular expression.
+    """
     s = strip(c)
     zero = F.lit(0)
-    iso_date = F.when(
-        s.rlike(ISO_DATE),
-        _make(_part(s, ISO_DATE, 1), _part(s, ISO_DATE, 2), _part(s, ISO_DATE, 3), zero, zero),
-    )
-    iso_minute = F.when(
-        s.rlike(ISO_MINUTE),
-        _make(
-            _part(s, ISO_MINUTE, 1),
-            _part(s, ISO_MINUTE, 2),
-            _part(s, ISO_MINUTE, 3),
-            _part(s, ISO_MINUTE, 4),
-            _part(s, ISO_MINUTE, 5),
-        ),
+    iso_date = F.try_make_timestamp_ntz(_int(s, 1, 4), _int(s, 6, 2), _int(s, 9, 2), zero, zero, zero)
+    iso_minute = F.try_make_timestamp_ntz(
+        _int(s, 1, 4), _int(s, 6, 2), _int(s, 9, 2), _int(s, 12, 2), _int(s, 15, 2), zero
     )
-    day_first = F.when(
-        s.rlike(DAY_FIRST),
-        _make(_part(s, DAY_FIRST, 3), _part(s, DAY_FIRST, 2), _part(s, DAY_FIRST, 1), zero, zero),
+    day, month, year = (F.split_part(s, F.lit("."), F.lit(i)).cast("int") for i in (1, 2, 3))
+    day_first = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    return (
+        F.when(s.rlike(ISO_DATE), iso_date)
+        .when(s.rlike(ISO_MINUTE), iso_minute)
+        .when(s.rlike(DAY_FIRST), day_first)
     )
-    return F.coalesce(iso_date, iso_minute, day_first)
 
 
 def date_label(played_at: Column | str) -> Column:

@@ -6,8 +6,8 @@ partitioned on (group, order) into blocks of similar size, so a group holding a
 third of all rows spans many blocks. Each block computes local running values;
 a small table of per-block totals (at most blocks + groups rows) gives each
 block its starting offset. The block assignment is written to the shared
-checkpoint folder first, so a recomputed task after an executor loss sees the
-same blocks.
+checkpoint folder, so a recomputed task after an executor loss sees the same
+blocks.
 """
 
 from __future__ import annotations
@@ -37,11 +37,17 @@ def block_count(df: DataFrame) -> int:
 
 def in_blocks(df: DataFrame, by: Sequence[str], order: Sequence[Column], blocks: int | None = None) -> DataFrame:
     """``df`` with a ``_block`` column: contiguous, similar-sized ranges of the
-    order (by, order), frozen in the shared checkpoint folder."""
+    order (by, order), frozen in the shared checkpoint folder.
+
+    Range bounds come from a sample whose seed depends on the run, so the block
+    of every row is written once and read back: every later use, and every
+    task recomputed after an executor loss, sees the same blocks. The input is
+    frozen first, so the upstream plan runs once rather than once for the
+    sample and once for the shuffle.
+    """
     n = blocks or block_count(df)
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in by], *order).withColumn(
-        BLOCK, F.spark_partition_id()
-    )
+    rows = materialize(df, "rows")
+    ranged = rows.repartitionByRange(n, *[F.col(c) for c in by], *order).withColumn(BLOCK, F.spark_partition_id())
     return materialize(ranged, "blocks")
 
 

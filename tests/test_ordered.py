@@ -31,9 +31,10 @@ def python_order(rows):
     return by
 
 
-@pytest.mark.parametrize("blocks", [1, 3, 16])
-def test_running_counts_equal_a_plain_window(spark, blocks):
-    df, _ = made_up_games(spark)
+@pytest.mark.parametrize("blocks, n", [(1, 400), (3, 400), (16, 400), (16, 30000)])
+def test_running_counts_equal_a_plain_window(spark, blocks, n):
+    df, _ = made_up_games(spark, n=n)
+    df = df.repartition(7)
     order = trends.play_order()
     got = running(df, ["player"], order, "n", {"w": (F.col("outcome") == "Win").cast("long")}, blocks=blocks)
     w = Window.partitionBy("player").orderBy(*order)
