@@ -172,3 +172,42 @@ def hero_map_winrate(games: DataFrame, min_games: int = 5) -> DataFrame:
     return rates.where(F.col("games") >= min_games).select(
         "player", "hero", "map_name", "wins", "losses", "games", "winrate"
     )
+
+
+def map_rotation(games: DataFrame) -> DataFrame:
+    """Per player and season (as typed, nulls dropped): how many distinct stripped
+    maps were played, the most played one (ties to the smallest name) and its
+    share of the season's games with a map, to see rotation between seasons.
+
+    Counting goes (player, season, map) first, so no exact distinct count over
+    raw rows is needed and a hot map costs one row per task in the shuffle.
+    """
+    per_map = (
+        keyed(games.where(F.col("season").isNotNull()), "map_name")
+        .groupBy("player", "season", "map_name")
+        .agg(F.count(F.lit(1)).alias("games"))
+    )
+    per_season = per_map.groupBy("player", "season").agg(
+        F.count(F.lit(1)).alias("maps"),
+        F.sum("games").alias("games"),
+        F.min_by(F.struct("map_name", "games"), F.struct((-F.col("games")).alias("g"), F.col("map_name"))).alias("_top"),
+    )
+    return per_season.select(
+        "player",
+        "season",
+        F.col("maps").cast("bigint"),
+        F.col("games").cast("bigint"),
+        F.col("_top.map_name").alias("top_map"),
+        (F.col("_top.games") / F.col("games")).alias("top_share"),
+    )
+
+
+def hero_pick_trend(games: DataFrame) -> DataFrame:
+    """Each hero's picks per calendar month of the play date over all players,
+    and its share of that month's picks, to follow which heroes are in favour."""
+    rows = games.where(F.col("played_at").isNotNull()).withColumn(
+        "month_start", F.trunc(F.to_date("played_at"), "month")
+    )
+    picks = rows.groupBy("month_start", "hero").agg(F.count(F.lit(1)).alias("picks"))
+    total = F.sum("picks").over(Window.partitionBy("month_start"))
+    return picks.select("month_start", "hero", "picks", (F.col("picks") / total).alias("share"))

@@ -154,6 +154,14 @@ def hero_map_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.hero_map_winrate(tables.games(spark, data_dir), MIN_GAMES)
 
 
+def map_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.map_rotation(tables.games(spark, data_dir))
+
+
+def hero_pick_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.hero_pick_trend(tables.games(spark, data_dir))
+
+
 # Map-by-side views and the heatmap
 
 
