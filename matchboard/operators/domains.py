@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchboard.operators.games import ABSENT
+from matchboard.plans.ordered import running
 
 # Text that reads as a plain decimal number.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -54,8 +55,9 @@ def heroes_seen(matches: DataFrame, player: str | None = None) -> DataFrame:
     if player is not None:
         heroes = heroes.where(F.col("player") == F.lit(player))
     distinct = heroes.select("hero").distinct()
-    # The window holds distinct hero spellings only.
-    return distinct.select("hero", F.row_number().over(Window.orderBy("hero")).cast("bigint").alias("position"))
+    # Hero spellings are an open set, so the global numbering is block-wise
+    # rather than one window over every distinct value.
+    return running(distinct, by=[], order=[F.col("hero").asc()], counter="position").select("hero", "position")
 
 
 def heroes_played(games: DataFrame) -> DataFrame:
