@@ -13,6 +13,7 @@ from matchboard.functions.text import key, strip
 from matchboard.operators.games import LOSE, WIN
 from matchboard.operators.rates import KNOWN_SIDES
 from matchboard.operators.clean import normalize_log
+from matchboard.plans.ordered import previous_max, running
 from matchboard.schema import MATCH_COLUMNS
 from matchboard.sources.versions import new_version
 
@@ -188,3 +189,29 @@ def snapshot_diff(old: DataFrame, new: DataFrame, columns: Sequence[str] = MATCH
         F.when(change == "changed", differing).otherwise(empty).alias("changed_columns"),
     )
     return out.where(F.col("change").isNotNull())
+
+
+LATE_DAYS = 3
+
+
+def late_entries(matches: DataFrame, min_days: int = LATE_DAYS) -> DataFrame:
+    """Rows typed into the sheet well after they were played: in entry order
+    (match id, then sheet row), a row is late when an earlier-entered row was
+    played at least ``min_days`` days after it. Rows without a valid id or
+    date are left out. Back-filled rows change earlier seasons' statistics,
+    so they are worth a look before a refresh."""
+    rows = matches.where(F.col("match_id").isNotNull() & F.col("played_at").isNotNull()).select(
+        "sheet_row", "match_id", "played_at"
+    )
+    numbered = running(
+        rows,
+        by=[],
+        order=[F.col("match_id").asc(), F.col("sheet_row").asc()],
+        counter="entry_position",
+        keep_block=True,
+    )
+    with_latest = previous_max(numbered, "played_at", "entry_position", "latest_before")
+    days = F.datediff(F.to_date("latest_before"), F.to_date("played_at"))
+    return with_latest.where(days >= min_days).select(
+        "sheet_row", "match_id", "played_at", "latest_before", days.cast("int").alias("days_late")
+    )

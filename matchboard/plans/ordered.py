@@ -127,3 +127,25 @@ def previous_non_null(
         .withColumn(name, F.coalesce("_local_prev", "_carried"))
         .drop("_local_prev", "_carried")
     )
+
+
+def previous_max(
+    numbered: DataFrame,
+    value: str,
+    counter: str,
+    name: str,
+) -> DataFrame:
+    """Adds ``name``: the largest ``value`` on an earlier row in ``counter`` order
+    over the whole table (null for the first row). ``numbered`` comes from
+    ``running(..., by=[], keep_block=True)``, whose blocks follow that order."""
+    local_w = Window.partitionBy(BLOCK).orderBy(counter).rowsBetween(Window.unboundedPreceding, -1)
+    local = numbered.withColumn("_local_max", F.max(value).over(local_w))
+    block_max = numbered.groupBy(BLOCK).agg(F.max(value).alias("_block_max"))
+    # One row per block, so this window and the broadcast are bounded by the block count.
+    earlier_blocks = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select(BLOCK, F.max("_block_max").over(earlier_blocks).alias("_carried"))
+    return (
+        local.join(F.broadcast(carried), [BLOCK])
+        .withColumn(name, F.greatest("_local_max", "_carried"))
+        .drop("_local_max", "_carried")
+    )

@@ -346,6 +346,10 @@ def duplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_matches(tables.matches(spark, data_dir))
 
 
+def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_entries(tables.matches(spark, data_dir))
+
+
 def hero_role_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.hero_role_consistency(tables.games(spark, data_dir))
 
