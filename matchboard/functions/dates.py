@@ -17,14 +17,15 @@ def _int(s: Column, pos: int, length: int) -> Column:
     return F.substring(s, pos, length).cast("int")
 
 
-def parse_played_at(c: Column | str) -> Column:
+def parse_played_at(c: Column | str, stripped: bool = False) -> Column:
     """A timestamp without time zone, or null for junk and impossible dates.
 
     One CASE tries the layouts in order of frequency; each is recognised by its
     pattern and then read by position (or by the '.' separators), which is
-    cheaper than extracting every field with a regular expression.
+    cheaper than extracting every field with a regular expression. Pass
+    ``stripped=True`` when ``c`` is already stripped.
     """
-    s = strip(c)
+    s = (F.col(c) if isinstance(c, str) else c) if stripped else strip(c)
     zero = F.lit(0)
     iso_date = F.try_make_timestamp_ntz(_int(s, 1, 4), _int(s, 6, 2), _int(s, 9, 2), zero, zero, zero)
     iso_minute = F.try_make_timestamp_ntz(

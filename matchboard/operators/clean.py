@@ -44,12 +44,23 @@ def normalize_log(
     in ``keep`` are passed through after the matches columns.
     """
     entries = roster_entries(roster)
-    typed = raw.select(
+    # The stripped id, date and year cells are a projection of their own: each is
+    # read several times by the parsing below, and Spark keeps a projection
+    # separate rather than copy an expensive expression into several places, so
+    # each cell is stripped once per row even when a filter on the parsed value
+    # is pushed down.
+    staged = raw.select(
+        "*",
+        strip(_optional(raw, "match_id")).alias("_id_text"),
+        strip(_optional(raw, "date")).alias("_date_text"),
+        strip(_optional(raw, "year")).alias("_year_text"),
+    )
+    typed = staged.select(
         F.col("sheet_row").cast("bigint").alias("sheet_row"),
-        integral(_optional(raw, "match_id"), "bigint").alias("match_id"),
-        parse_played_at(_optional(raw, "date")).alias("played_at"),
+        integral("_id_text", "bigint", stripped=True).alias("match_id"),
+        parse_played_at("_date_text", stripped=True).alias("played_at"),
         _optional(raw, "season").alias("season"),
-        integral(_optional(raw, "year"), "int").alias("year"),
+        integral("_year_text", "int", stripped=True).alias("year"),
         _optional(raw, "month").alias("month"),
         _optional(raw, "map_name").alias("map_name"),
         _optional(raw, "gamemode").alias("gamemode"),
