@@ -237,6 +237,10 @@ def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.win_streaks(trends.running_winrate(tables.games(spark, data_dir)))
 
 
+def season_end_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.season_end_form(tables.games(spark, data_dir))
+
+
 # Match history
 
 
