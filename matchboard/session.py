@@ -2,38 +2,24 @@
 
 Jobs that write (snapshots, exports, checkpoints, streaming progress) default to
 a folder under the cluster's shared ``spark.checkpoint.dir``, so the data
-survives the loss of any executor. On a cluster nothing is written to a
-machine-local folder: an unset ``spark.checkpoint.dir`` is an error there. A
-``local[...]`` session runs every task on one machine, so when the setting is
-unset there it gets a fresh folder of its own in the system temp folder.
+survives the loss of any executor. Where that is unset they use the warehouse
+folder, which a cluster shares too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session was configured with."""
+    """The shared checkpoint folder the session was configured with, or one in its warehouse."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and _is_local(spark):
-            folder = tempfile.mkdtemp(prefix="matchboard-")
-        if folder:
-            sc.setCheckpointDir(folder)
-            folder = sc.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
-    return folder.rstrip("/")
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, name: str) -> str:
