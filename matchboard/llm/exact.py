@@ -3,7 +3,9 @@
 Texts are equal when they are identical without the ASCII white space
 ``[\\x20\\x09-\\x0D]``. Only hashes are grouped. The bytes of texts whose hash repeats are then
 compared inside their group, by their smallest and largest value, which is aggregated
-before it is shuffled; a group that holds different texts is split by text.
+before it is shuffled; a group that holds different texts is split by text. The texts are
+joined with the repeated hashes by a sorted merge at every size, as these hashes grow with
+the corpus.
 """
 
 from __future__ import annotations
@@ -56,7 +58,7 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
     repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
     texts = bare.withColumn("hash", content_hash(F.col("bare")).cast("string"))
     collided = materialize(
-        texts.join(repeated, "hash", "left_semi").groupBy("hash").agg(F.min("bare").alias("a"), F.max("bare").alias("b"))
+        texts.join(repeated.hint("merge"), "hash", "left_semi").groupBy("hash").agg(F.min("bare").alias("a"), F.max("bare").alias("b"))
         .where("a <> b").select("hash"),
         "collided",
     )
