@@ -36,13 +36,26 @@ from matchboard.plans.ordered import materialize
 CELLS = 1 << 20
 CELL_ROW = 1 << 12
 CLASSES = 32
-REGION_ROWS = 4000
+SHINGLES_A_CLASS = 16
+REGION_SHINGLES = 4_000_000
+GUEST, NATIVE, ACROSS = 0, 1, 2
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(CELLS - 1)).astype(np.int64)
 
 
+def _detail(n: np.ndarray) -> np.ndarray:
+    """How often the number of hash classes is doubled for sets of n shingles, so that large sets can be told apart."""
+    return np.ceil(np.log2(np.maximum(n / (CLASSES * SHINGLES_A_CLASS), 1))).astype(np.int64)
+
+
+def _class_counts(shingles: np.ndarray) -> bytes:
+    classes = CLASSES << int(_detail(np.array([len(shingles)]))[0])
+    counts = np.bincount((shingles >> np.uint64(40)).astype(np.int64) * classes >> 24, minlength=classes)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _set_key(shingles: np.ndarray) -> bytes:
     """128 bits that name a set of shingles."""
     sums = [shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)]
@@ -89,8 +102,7 @@ def _points(docs: DataFrame, k: int, share: int) -> DataFrame:
                 keys.append(_set_key(s))
                 first = len(s) - -(-share * len(s) // 1000) + 1 if len(s) else 0
                 anchors.append(s[np.lexsort((s, level[_cells(s)]))[:first]].view(np.int64))
-                counts = np.bincount((s >> np.uint64(59)).astype(np.int64), minlength=CLASSES)
-                classes.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+                classes.append(_class_counts(s))
             offsets = np.concatenate([[0], np.cumsum([len(a) for a in anchors])]).astype(np.int32)
             values = np.concatenate(anchors) if anchors else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -131,20 +143,17 @@ def _close_in_region(share: int):
     """Edges that join the members of a region which pivots cannot tell apart."""
 
     def near(v: np.ndarray, n: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        gap = np.abs(v[i] - v[j]).sum(axis=-1, dtype=np.int64)
+        gap = np.abs(v[i].astype(np.int16) - v[j]).sum(axis=-1, dtype=np.int64)
         gap = np.maximum(gap, np.abs(n[i] - n[j]))
         return (1000 + share) * gap <= (1000 - share) * (n[i] + n[j])
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _whole(batches)
-        if table is None:
-            return
-        order, starts, sizes = _regions(table["anchor"].to_numpy())
-        node, n = table["node"].to_numpy()[order], table["n"].to_numpy()[order]
-        v = np.frombuffer(b"".join(table["classes"].to_pylist()), np.uint8).reshape(-1, CLASSES)[order].astype(np.int16)
+    def join(anchor: np.ndarray, node: np.ndarray, n: np.ndarray, v: np.ndarray) -> Iterator[tuple[int, int]]:
+        order, starts, sizes = _regions(anchor)
+        node, n, v = node[order], n[order], v[order]
         pairs = starts[sizes == 2]
-        pairs = np.concatenate([p[near(v, n, p, p + 1)] for p in np.array_split(pairs, len(pairs) // 100_000 + 1)])
-        found = {(int(a), int(b)) for a, b in zip(node[pairs], node[pairs + 1])}
+        for some in np.array_split(pairs, len(pairs) // 10_000 + 1):
+            some = some[near(v, n, some, some + 1)]
+            yield from zip(node[some].tolist(), node[some + 1].tolist())
         for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
             left = np.arange(start, start + size)
             while len(left):
@@ -152,10 +161,23 @@ def _close_in_region(share: int):
                 while queue and len(left):
                     hit = near(v, n, np.array([queue.pop()]), left)
                     queue.extend(left[hit])
-                    found.update((int(node[root]), int(b)) for b in node[left[hit]])
+                    yield from ((int(node[root]), b) for b in node[left[hit]].tolist())
                     left = left[~hit]
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _whole(batches)
+        if table is None:
+            return
+        anchor, node, n = (table[c].to_numpy() for c in ("anchor", "node", "n"))
+        detail, found = _detail(n), set()
+        for level in np.unique(detail):  # linked sets differ in size by less than half, so by one level at most
+            rows = np.flatnonzero((detail == level) | (detail == level + 1))
+            counts = [np.frombuffer(c, np.uint8) for c in table["classes"].take(pa.array(rows)).to_pylist()]
+            width = CLASSES << int(level)
+            v = np.array([c if len(c) == width else np.minimum(c.reshape(width, 2).sum(axis=1), 255).astype(np.uint8) for c in counts])
+            found.update((min(e), max(e)) for e in join(anchor[rows], node[rows], n[rows], v))
         ends = np.array(sorted(found), dtype=np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(ends.min(axis=1)), pa.array(ends.max(axis=1))], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
     return edges
 
@@ -176,37 +198,47 @@ def _overlaps(sets: list[np.ndarray], of: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _links(share: int):
-    """Of every native member of a region: its number of linked documents and a link to each set."""
+    """Of every member of a region but its guests: the number of linked rows, and edges that join all linked sets."""
 
     def join(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
         n, node = np.array([len(s) for s in sets]), table["node"].to_numpy()
-        weight = table["weight"].to_numpy()
-        natives = np.flatnonzero(table["native"].to_numpy(zero_copy_only=False))
-        a, b, links = [], [], []
-        done = np.arange(len(sets))
-        for i, common in zip(natives, _overlaps(sets, natives)):
-            linked = np.flatnonzero(1000 * common >= share * (n + n[i] - common))
-            links.append(int(weight[linked].sum()) - 1)
-            root = done[linked].min()  # one edge to each group that is not joined yet
-            for other in np.unique(done[linked]):
+        weight, role = table["weight"].to_numpy(), table["role"].to_numpy()
+        own = np.flatnonzero(role != GUEST)
+        a, b, links = list(node[own]), list(node[own]), []
+        group = np.arange(len(sets))
+        for i, common in zip(own, _overlaps(sets, own)):
+            linked = 1000 * common >= share * (n + n[i] - common)
+            if role[i] == ACROSS:
+                linked &= role == GUEST
+            links.append(int(weight[linked].sum()) - (role[i] == NATIVE))
+            linked[i] = True
+            root = group[linked].min()
+            for other in np.unique(group[linked]):
                 if other != root:
-                    a.append(node[root]), b.append(node[other]), links.append(None)
-                    done[done == other] = root
-        ends = [node[natives], node[natives]]
-        own = [x for x in links if x is not None]
-        return pa.table({
-            "a": pa.array(np.concatenate([ends[0], np.array(a, np.int64)])),
-            "b": pa.array(np.concatenate([ends[1], np.array(b, np.int64)])),
-            "links": pa.array(own + [0] * len(a), pa.int64()),
-        })
+                    a.append(node[root])
+                    b.append(node[other])
+                    group[group == other] = root
+        links += [0] * (len(a) - len(links))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "links": pa.array(links, pa.int64())})
 
     return join
 
 
+def _in_squares(regions: DataFrame) -> DataFrame:
+    """Regions (with a number of ``parts``) that pivots cannot divide, as comparisons of one part with another."""
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    others = F.sequence(F.lit(0), F.col("parts") - 1)
+    name = lambda i, j: F.concat_ws("/", F.col("region"), i, j).alias("region")
+    asks = F.transform(others, lambda j: F.struct(name(F.col("part"), j), F.when(j == F.col("part"), NATIVE).otherwise(ACROSS).alias("role")))
+    told = F.transform(F.filter(others, lambda i: (i != F.col("part")) | (F.col("role") == GUEST)), lambda i: F.struct(name(i, F.col("part")), F.lit(GUEST).alias("role")))
+    places = F.when(F.col("role") == NATIVE, F.concat(asks, told)).otherwise(told)
+    return regions.withColumn("part", part).select(F.explode(places).alias("at"), "node", "weight", "shingles").select("at.*", "node", "weight", "shingles")
+
+
 def _divide(regions: DataFrame, share: int, limit: int) -> DataFrame:
-    """Regions of more than ``limit`` rows, divided among pivots for as long as that makes them smaller."""
-    schema = "region string, native boolean, node long, weight long, shingles binary"
+    """Regions of more than ``limit`` shingles, divided among pivots while that helps, and then into parts."""
+    schema = "region string, role int, node long, weight long, shingles binary"
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,36 +250,36 @@ def _divide(regions: DataFrame, share: int, limit: int) -> DataFrame:
                 far = 1 - common / (len(s) + np.array([len(p) for p in pivots]) - common)
                 home = int(far.argmin())
                 for j in np.flatnonzero(far <= far[home] + 2 * (1 - share / 1000) + 1e-9):
-                    rows.append((f"{r['region']}.{j}", r["native"] and j == home, r["node"], r["weight"], r["shingles"]))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = [pa.string(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], schema.replace(",", "").split()[::2])
-
-    done = None
+                    rows.append((f"{r['region']}.{j}", r["role"] if j == home else GUEST, r["node"], r["weight"], r["shingles"]))
+            kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+            columns = list(zip(*rows)) or [[]] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["region", "role", "node", "weight", "shingles"])
+
+    size = F.sum(F.length("shingles") / 8)
+    parent = F.expr("left(region, length(region) - 2)")
+    done = []
     while True:
-        sizes = materialize(regions.groupBy("region").count().where(F.col("count") > limit), "sizes")
-        if sizes.isEmpty():
-            return regions if done is None else done.unionByName(regions)
-        small = regions.join(sizes, "region", "left_anti")
-        done = small if done is None else done.unionByName(small)
-        large = regions.join(sizes, "region")
-        pivots = (
-            large.where("native").groupBy("region")
-            .agg(F.min_by("shingles", F.xxhash64("node")).alias("p"), F.max_by("shingles", F.xxhash64("node")).alias("q"))
-            .select("region", F.array("p", "q").alias("pivots"))
+        large = materialize(regions.groupBy("region").agg(size.alias("size")).where(F.col("size") > limit), "large")
+        done.append(regions.join(large, "region", "left_anti"))
+        if large.isEmpty():
+            break
+        rows = regions.join(large.select("region"), "region")
+        pivots = rows.where(F.col("role") == NATIVE).groupBy("region").agg(
+            F.array(F.min_by("shingles", F.xxhash64("node")), F.max_by("shingles", F.xxhash64("node"))).alias("pivots")
         )
-        parts = materialize(large.join(pivots, "region").drop("count").mapInArrow(assign, schema), "regions")
-        after = parts.groupBy("region").count().withColumn("parent", F.expr("left(region, length(region) - 2)"))
-        stuck = materialize(
-            after.join(sizes.toDF("parent", "before"), "parent").groupBy("parent")
-            .agg(F.max(F.col("count") / F.col("before")).alias("share")).where("share > 0.8").select("parent"), "stuck",
+        halves = materialize(rows.join(pivots, "region").mapInArrow(assign, schema), "halves")
+        after = halves.groupBy("region").agg(size.alias("after")).groupBy(parent.alias("region")).agg(F.max("after").alias("after"))
+        whole = materialize(
+            after.join(large, "region").where("after > 0.8 * size").select("region", F.ceil(2 * F.col("size") / limit).alias("parts")), "whole"
         )
-        done = done.unionByName(large.drop("count").join(stuck.toDF("region"), "region", "left_semi"))
-        parent = F.expr("left(region, length(region) - 2)")
-        regions = parts.withColumn("parent", parent).join(stuck, "parent", "left_anti").drop("parent")
+        done.append(_in_squares(rows.join(whole, "region")))
+        regions = halves.withColumn("parent", parent).join(whole.select(F.col("region").alias("parent")), "parent", "left_anti").drop("parent")
+    for more in done[1:]:
+        done[0] = done[0].unionByName(more)
+    return done[0]
 
 
-def similar_documents(docs: DataFrame, k: int = 5, threshold: float = 0.8, region_rows: int = REGION_ROWS) -> DataFrame:
+def similar_documents(docs: DataFrame, k: int = 5, threshold: float = 0.8, region_shingles: int = REGION_SHINGLES) -> DataFrame:
     """Group documents by links between word-shingle sets of at least ``threshold`` similarity.
 
     ``docs`` has doc_id and text; other columns are ignored. The result has a row for each
@@ -282,9 +314,9 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: float = 0.8, regio
     regions = materialize(
         texts.mapInArrow(shingles, "region string, node long, weight long, shingles binary")
         .where("shingles is not null").dropDuplicates(["node"])
-        .select("region", F.lit(True).alias("native"), "node", "weight", "shingles"), "regions",
+        .select("region", F.lit(NATIVE).alias("role"), "node", "weight", "shingles"), "regions",
     )
-    found = materialize(_divide(regions, share, region_rows).groupBy("region").applyInArrow(_links(share), "a long, b long, links long"), "links")
+    found = materialize(_divide(regions, share, region_shingles).groupBy("region").applyInArrow(_links(share), "a long, b long, links long"), "links")
     roots = components(found.select("a", "b"))
     degrees = found.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     classes = sets.join(roots, "node", "left").join(degrees, "node", "left").withColumn("root", F.coalesce("root", "node"))
