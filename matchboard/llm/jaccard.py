@@ -148,7 +148,9 @@ def _close_in_region(share: int):
         return (1000 + share) * gap <= (1000 - share) * (n[i] + n[j])
 
     def join(anchor: np.ndarray, node: np.ndarray, n: np.ndarray, v: np.ndarray) -> Iterator[tuple[int, int]]:
-        order, starts, sizes = _regions(anchor)
+        by_node = np.argsort(node)  # so that edges are stars around the smallest node
+        order, starts, sizes = _regions(anchor[by_node])
+        order = by_node[order]
         node, n, v = node[order], n[order], v[order]
         pairs = starts[sizes == 2]
         for some in np.array_split(pairs, len(pairs) // 10_000 + 1):
@@ -201,6 +203,7 @@ def _links(share: int):
     """Of every member of a region but its guests: the number of linked rows, and edges that join all linked sets."""
 
     def join(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
         sets = [np.frombuffer(s, dtype=np.uint64) for s in table["shingles"].to_pylist()]
         n, node = np.array([len(s) for s in sets]), table["node"].to_numpy()
         weight, role = table["weight"].to_numpy(), table["role"].to_numpy()
@@ -309,7 +312,7 @@ def similar_documents(docs: DataFrame, k: int = 5, threshold: float = 0.8, regio
         blocks.join(points.select("node", "doc_id", "key"), "node").join(sets.select("node", "weight"), "node")
         .select("doc_id", F.col("root").cast("string").alias("region"), "node", "weight", "key"), "wanted",
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, F.col("id").eqNullSafe(F.col("doc_id")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")))
     texts = texts.select("text", "region", "node", "weight", "key")
     regions = materialize(
         texts.mapInArrow(shingles, "region string, node long, weight long, shingles binary")
