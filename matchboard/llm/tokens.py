@@ -30,6 +30,7 @@ def _plain_words(tokenizer, config: dict) -> Callable[[str], bytes | None]:
     to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     letters = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(ord("ß"), ord("ÿ") + 1)}
     model, known = tokenizer.model, {"": b""}
+    as_bytes = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
     plain = re.compile(f"([{LETTERS}]+)([{MARKS}]*)").fullmatch
 
     def ids(part: str) -> bytes:
@@ -41,7 +42,7 @@ def _plain_words(tokenizer, config: dict) -> Callable[[str], bytes | None]:
                 tokens = model.tokenize(part.translate(letters))
             else:
                 tokens = model.tokenize(part) if part else []
-            found = known[part] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+            found = known[part] = b"".join([as_bytes[token.id] for token in tokens])
         return found
 
     def encode(word: str) -> bytes | None:
@@ -78,11 +79,11 @@ def encoder(spark: SparkSession, path: str, plain: bool = False) -> Callable[[],
             out = []
             for text in texts:
                 words = (text or "").replace("\n", " ").split(" ")
-                new = [word for word in set(words) if word not in known]
+                new = set(words).difference(known)
                 if new:
                     if len(known) > CACHED_WORDS:
                         known.clear()
-                        new = list(set(words))
+                        new = set(words)
                     for word in new:
                         ids = plain_word(word)
                         if ids is None:
