@@ -8,6 +8,7 @@ from matchboard.operators.clean import normalize_log
 from matchboard.operators.games import player_games
 from matchboard.sources.match_log import (
     RosterEntry,
+    log_schema,
     read_asset_files,
     read_match_log,
     read_roster,
@@ -33,7 +34,9 @@ def assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """normalize_log over the folder's export and roster."""
-    return normalize_log(raw_log(spark, data_dir), roster(spark, data_dir))
+    players = roster(spark, data_dir)
+    log = read_match_log(spark, table_path(data_dir, "match_log"), schema=log_schema(players))
+    return normalize_log(log, players)
 
 
 def games(spark: SparkSession, data_dir: str) -> DataFrame:

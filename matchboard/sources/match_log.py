@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,6 @@ from pyspark.sql import types as T
 from matchboard.functions.text import null_spelling_to_null
 from matchboard.schema import ASSET_FILES_SCHEMA, MATCH_LOG_SCHEMA, ROSTER_SCHEMA
 
-# The roster names column pairs of the export, so it is configuration: a table
-# wider than this cannot be a roster of one sheet.
-MAX_ROSTER = 512
-
 
 @dataclass(frozen=True)
 class RosterEntry:
@@ -27,22 +23,35 @@ class RosterEntry:
     hero_column: str
 
 
+def log_schema(roster: Sequence[RosterEntry]) -> T.StructType:
+    """The declared columns of the export and every other column that the roster names."""
+    named = [c for e in roster for c in (e.role_column, e.hero_column)]
+    known = set(MATCH_LOG_SCHEMA.fieldNames())
+    return T.StructType([*MATCH_LOG_SCHEMA, *[T.StructField(c, T.StringType()) for c in dict.fromkeys(named) if c not in known]])
+
+
 def read_match_log(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
     schema: T.StructType = MATCH_LOG_SCHEMA,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Scan the export with its declared all-text schema and turn null spellings
     into nulls. Nothing else changes: no stripping, case folding or normalizing.
 
-    ``fmt`` is ``parquet`` for a table export or ``csv`` for a headed sheet export.
+    ``fmt`` is ``parquet`` for a table export or ``csv`` for a headed sheet export. CSV columns
+    are found by their stripped header, in any order; ``headers`` maps a sheet's own headers
+    to column names. A column that the sheet lacks is null.
     """
-    reader = spark.read.schema(schema)
     if fmt == "csv":
-        raw = reader.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        sheet = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+        names = [(headers or {}).get(c.strip(), c.strip()) for c in sheet.columns]
+        sheet = sheet.toDF(*[f"_{i}" for i in range(len(names))])
+        held = {name: F.col(f"_{i}") for i, name in reversed(list(enumerate(names)))}
+        raw = sheet.select(*[held.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
     else:
-        raw = reader.format(fmt).load(path)
+        raw = spark.read.schema(schema).format(fmt).load(path)
     return clean_null_spellings(raw)
 
 
@@ -72,16 +81,9 @@ def roster_entries(roster: DataFrame | Sequence[RosterEntry]) -> list[RosterEntr
     """The roster in slot order, as plain values for building column expressions.
 
     The roster decides which export columns a plan reads, so it must be known
-    when the plan is built; it is bounded by ``MAX_ROSTER``.
+    when the plan is built. It can only name columns that one sheet has.
     """
     if not isinstance(roster, DataFrame):
         return sorted(roster, key=lambda e: e.slot)
-    rows = (
-        roster.select("player", "slot", "role_column", "hero_column")
-        .orderBy("slot")
-        .limit(MAX_ROSTER + 1)
-        .collect()
-    )
-    if len(rows) > MAX_ROSTER:
-        raise ValueError(f"roster has more than {MAX_ROSTER} players")
+    rows = roster.select("player", "slot", "role_column", "hero_column").orderBy("slot").collect()
     return [RosterEntry(r.player, int(r.slot), r.role_column, r.hero_column) for r in rows]
