@@ -174,6 +174,10 @@ def map_side_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.map_side_winrate(tables.games(spark, data_dir), MIN_GAMES)
 
 
+def map_side_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.map_side_trend(tables.games(spark, data_dir))
+
+
 def map_side_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.map_side_plays(tables.games(spark, data_dir))
 
@@ -377,8 +381,7 @@ def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hero_strength_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    matches = tables.matches(spark, data_dir)
-    return models.hero_strength_model(matches, tables.games(spark, data_dir))
+    return models.hero_strength_model(tables.matches(spark, data_dir))
 
 
 # End-to-end views

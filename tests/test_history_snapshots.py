@@ -84,3 +84,20 @@ def test_failed_refresh_keeps_previous_snapshot(spark, small_dir):
     with pytest.raises(Exception):
         snapshot.refresh_snapshot(spark, f"{small_dir}/no_such_export.parquet", root, ROSTER)
     assert snapshot.read_snapshot(spark, root).count() == 1
+
+
+def test_history_page_rows(spark):
+    listing = spark.createDataFrame([("maps/dock.png", "maps"), ("heroes/kai.png", "heroes")], "path string, kind string")
+    seasons = [("9", "S 2", "Dock"), ("8", None, "Pier"), ("7", "S 1", None), ("6", "S 1", "Dock"), ("5", "S 2", "Dock"), ("4", "S 2", "Dock")]
+    rows = [dict(game(map_name=m, p1=("Tank", "Kai"), p2=(None, "Lo")), match_id=i, season=s) for i, s, m in seasons]
+    rows.append(dict(game(p2=("Tank", "Kai")), match_id="10"))
+    page = history.history_page(normalize_log(export(spark, rows), ROSTER), listing, player="Ana", n=5)
+    got = [(r.position, r.match_id, r.label, r.image) for r in page.orderBy("position").collect()]
+    assert got == [
+        (1, 9, "Season 2", "/assets/maps/dock.png"),
+        (2, 8, None, "/assets/maps/default.png"),
+        (4, 6, "Season 1", "/assets/maps/dock.png"),
+        (5, 5, "Season 2", "/assets/maps/dock.png"),
+    ]
+    people = [tuple(p) for p in page.where("position = 1").first().participants]
+    assert people == [("Ana", "Tank", "Kai", "/assets/heroes/kai.png"), ("Ben", "N/A", "Lo", "/assets/heroes/default_hero.png")]

@@ -44,3 +44,10 @@ def test_season_filter_prunes_snapshot_partitions(spark, small_dir):
     df = snapshot.read_snapshot_at(spark, path).where(F.col("season") == "Season 3")
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(season" in text and "Season 3" in text
+
+
+def test_hot_keys_are_not_shuffled(spark, small_dir):
+    for name in ("qualified_map_games", "match_history_page"):
+        text = plan_text(getattr(queries, name)(spark, small_dir))
+        assert "BroadcastHashJoin" in text
+        assert "hashpartitioning(map_name" not in text and "hashpartitioning(player" not in text
