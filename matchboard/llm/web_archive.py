@@ -42,10 +42,11 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         "records",
     )
     firsts = materialize(named.groupBy("digest").agg(F.max("page_id").alias("first_id")), "responses")
-    kept = held.withColumn("digest", F.sha2("payload", 256)).join(
-        firsts.withColumnRenamed("digest", "_digest"), F.col("page_id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("_digest")), "left_semi"
-    )
-    kept.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    # Each digest has one owner, so the join and the removal of repeated rows share one shuffle of the payloads.
+    owned = held.select(_record_id(F.col("page_id")).alias("owner"), F.sha2("payload", 256).alias("digest"), "payload")
+    owners = firsts.select(_record_id(F.col("first_id")).alias("owner"), "digest")
+    kept = owned.join(owners, ["owner", "digest"], "left_semi").dropDuplicates(["owner", "digest"])
+    kept.select("digest", "payload").write.parquet(f"{path}/payloads")
 
     revisit = (F.col("bytes") >= least_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit("\r\n\r\n"))
