@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchboard.operators import assets as asset_ops
-from matchboard.operators import breakdowns, domains, history, leaders, models, profile, quality, rates, teams, trends
+from matchboard.operators import breakdowns, domains, history, leaders, models, periods, profile, quality, rates, teams, trends
 from matchboard.operators import games as games_ops
 from matchboard.operators.dashboard import dashboard
 from matchboard.plans import publish, tables
+from matchboard.plans.ordered import materialize
 from matchboard.session import new_work_folder
 from matchboard.sources import snapshot
 
@@ -391,11 +392,24 @@ def player_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics page for the slot-1 player, all periods, trend on all heroes."""
     player = tables.main_player(spark, data_dir)
     games = tables.games(spark, data_dir).where(F.col("player") == F.lit(player))
-    return dashboard(games, MIN_GAMES)
+    return dashboard(games, tables.assets(spark, data_dir), MIN_GAMES)
+
+
+def period_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the counts and win rates behind every chart for every period."""
+    counts = periods.period_statistics(tables.games(spark, data_dir))
+    return publish.publish(counts, new_work_folder(spark, "stats"), "period_statistics").select(*counts.columns)
+
+
+def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary and best-of cards of every player and period."""
+    counts = materialize(periods.period_statistics(tables.games(spark, data_dir)), "period-statistics")
+    return leaders.cards(counts, tables.assets(spark, data_dir), periods.PERIOD_KEY, MIN_GAMES)
 
 
 def stats_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes every statistics table for all players and periods; returns the
-    list of published tables with their paths and row counts."""
-    root = new_work_folder(spark, "stats")
-    return publish.materialize_stats(tables.games(spark, data_dir), root, MIN_GAMES)
+    list of published tables with their row counts."""
+    return publish.materialize_stats(
+        tables.matches(spark, data_dir), tables.roster(spark, data_dir), tables.assets(spark, data_dir), new_work_folder(spark, "stats"), MIN_GAMES
+    )
