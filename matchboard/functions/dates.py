@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,13 +19,14 @@ def _int(s: Column, pos: int, length: int) -> Column:
     return F.substring(s, pos, length).cast("int")
 
 
-def parse_played_at(c: Column | str, stripped: bool = False) -> Column:
+def parse_played_at(c: Column | str, stripped: bool = False, formats: Sequence[str] = ()) -> Column:
     """A timestamp without time zone, or null for junk and impossible dates.
 
     One CASE tries the layouts in order of frequency; each is recognised by its
     pattern and then read by position (or by the '.' separators), which is
     cheaper than extracting every field with a regular expression. Pass
-    ``stripped=True`` when ``c`` is already stripped.
+    ``stripped=True`` when ``c`` is already stripped. ``formats`` are further date
+    patterns of Spark, such as ``M/d/yyyy``, tried in order on what the layouts leave.
     """
     s = (F.col(c) if isinstance(c, str) else c) if stripped else strip(c)
     zero = F.lit(0)
@@ -33,11 +36,12 @@ def parse_played_at(c: Column | str, stripped: bool = False) -> Column:
     )
     day, month, year = (F.split_part(s, F.lit("."), F.lit(i)).cast("int") for i in (1, 2, 3))
     day_first = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
-    return (
+    known = (
         F.when(s.rlike(ISO_DATE), iso_date)
         .when(s.rlike(ISO_MINUTE), iso_minute)
         .when(s.rlike(DAY_FIRST), day_first)
     )
+    return F.coalesce(known, *[F.try_to_date(s, f).cast("timestamp_ntz") for f in formats]) if formats else known
 
 
 def date_label(played_at: Column | str) -> Column:

@@ -33,7 +33,10 @@ def lineup_column(raw: DataFrame, roster: Sequence[RosterEntry]) -> Column:
 
 
 def normalize_log(
-    raw: DataFrame, roster: DataFrame | Sequence[RosterEntry], keep: Sequence[str] = ()
+    raw: DataFrame,
+    roster: DataFrame | Sequence[RosterEntry],
+    keep: Sequence[str] = (),
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Typed matches from the raw export (after null spellings became null).
 
@@ -41,7 +44,8 @@ def normalize_log(
     with bad values as null; strips the side; keeps season, month, map, mode and
     outcome as typed; folds the roster's column pairs into ``lineup``. Columns
     the export lacks read as null. One output row per input row. Columns named
-    in ``keep`` are passed through after the matches columns.
+    in ``keep`` are passed through after the matches columns. ``date_formats`` are
+    date patterns to read besides the usual spellings, such as ``M/d/yyyy``.
     """
     entries = roster_entries(roster)
     # The stripped id, date and year cells are a projection of their own: each is
@@ -58,7 +62,7 @@ def normalize_log(
     typed = staged.select(
         F.col("sheet_row").cast("bigint").alias("sheet_row"),
         integral("_id_text", "bigint", stripped=True).alias("match_id"),
-        parse_played_at("_date_text", stripped=True).alias("played_at"),
+        parse_played_at("_date_text", stripped=True, formats=date_formats).alias("played_at"),
         _optional(raw, "season").alias("season"),
         integral("_year_text", "int", stripped=True).alias("year"),
         _optional(raw, "month").alias("month"),

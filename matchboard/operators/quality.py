@@ -196,8 +196,9 @@ LATE_DAYS = 3
 
 def late_entries(matches: DataFrame, min_days: int = LATE_DAYS) -> DataFrame:
     """Rows typed into the sheet well after they were played: in entry order
-    (match id, then sheet row), a row is late when an earlier-entered row was
-    played at least ``min_days`` days after it. Rows without a valid id or
+    (match id, then sheet row), a row is late when at least two earlier-entered
+    rows were played ``min_days`` days or more after it. ``latest_before`` is the
+    second latest of their dates, so one mistyped date marks no row. Rows without a valid id or
     date are left out. Back-filled rows change earlier seasons' statistics,
     so they are worth a look before a refresh."""
     rows = matches.where(F.col("match_id").isNotNull() & F.col("played_at").isNotNull()).select(
@@ -210,7 +211,10 @@ def late_entries(matches: DataFrame, min_days: int = LATE_DAYS) -> DataFrame:
         counter="entry_position",
         keep_block=True,
     )
-    with_latest = previous_max(numbered, "played_at", "entry_position", "latest_before")
+    # A row raises the second latest date to the smaller of its own date and the latest before it.
+    with_first = previous_max(numbered, "played_at", "entry_position", "_latest")
+    reached = with_first.withColumn("_reached", F.when(F.col("_latest").isNotNull(), F.least("played_at", "_latest")))
+    with_latest = previous_max(reached, "_reached", "entry_position", "latest_before")
     days = F.datediff(F.to_date("latest_before"), F.to_date("played_at"))
     return with_latest.where(days >= min_days).select(
         "sheet_row", "match_id", "played_at", "latest_before", days.cast("int").alias("days_late")

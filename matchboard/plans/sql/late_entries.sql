@@ -1,6 +1,6 @@
 , ordered AS (
   SELECT sheet_row, match_id, played_at,
-    max(played_at) OVER (ORDER BY match_id, sheet_row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+    (max(played_at, 2) OVER (ORDER BY match_id, sheet_row ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))[2] AS latest_before
   FROM matches WHERE match_id IS NOT NULL AND played_at IS NOT NULL
 )
 SELECT sheet_row, match_id, played_at, latest_before,

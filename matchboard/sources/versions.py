@@ -38,26 +38,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[str]:
-    """Complete version folders under ``root``, oldest first."""
+def latest_complete(spark: SparkSession, root: str, before: str | None = None) -> str | None:
+    """The newest complete version folder under ``root``, optionally only of those named before ``before``."""
     fs, hpath = _fs_path(spark, root)
     if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX):
-            found.append((name, status.getPath().toString()))
-    found.sort()
-    return [p for _, p in found if is_complete(spark, p)]
-
-
-def latest_complete(spark: SparkSession, root: str, before: str | None = None) -> str | None:
-    """The newest complete version folder, optionally only those named before ``before``."""
-    versions = complete_versions(spark, root)
-    if before is not None:
-        cut = f"{VERSION_PREFIX}{before}"
-        versions = [p for p in versions if p.rsplit("/", 1)[-1] < cut]
-    return versions[-1] if versions else None
+        return None
+    folders = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()}
+    names = [n for n in folders if n.startswith(VERSION_PREFIX) and (before is None or n < f"{VERSION_PREFIX}{before}")]
+    return next((folders[n] for n in sorted(names, reverse=True) if is_complete(spark, folders[n])), None)
