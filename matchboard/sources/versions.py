@@ -3,17 +3,20 @@
 Each write goes to a new ``v=<sortable time>-<random>`` folder under a root; the
 Spark writer marks a folder complete with ``_SUCCESS`` after every file is in
 place. Readers take the newest complete folder, so a failed or half-finished
-write is never read and the previous version stays in use.
+write is never read and the previous version stays in use. A version that a stream
+appends to counts from its first committed batch; its commit log hides unfinished ones.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+STREAM_LOG = "_spark_metadata"
 VERSION_PREFIX = "v="
 
 
@@ -34,8 +37,19 @@ def new_version(root: str, name: str | None = None) -> str:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS_MARKER)
-    return bool(fs.exists(marker))
+    marker, log = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, name) for name in (SUCCESS_MARKER, STREAM_LOG))
+    if fs.exists(marker):
+        return True
+    return bool(fs.exists(log)) and any(s.getPath().getName()[0].isdigit() for s in fs.listStatus(log))
+
+
+def stream_version(spark: SparkSession, root: str, checkpoint: str) -> str:
+    """The version folder under ``root`` of the stream with this checkpoint: the same one after every restart."""
+    tag = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    fs, hpath = _fs_path(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    mine = [n for n in names if n.startswith(VERSION_PREFIX) and n.endswith(f"-{tag}")]
+    return f"{root.rstrip('/')}/{mine[0]}" if mine else new_version(root, f"{time.time_ns():020d}-{tag}")
 
 
 def latest_complete(spark: SparkSession, root: str, before: str | None = None) -> str | None:

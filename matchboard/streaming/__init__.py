@@ -1,6 +1,6 @@
 """Structured Streaming jobs over export rows appended as files."""
 
-from matchboard.streaming.ingest import ingest_snapshot, read_ingested, stream_source
+from matchboard.streaming.ingest import ingest_snapshot, stream_source
 from matchboard.streaming.live import live_overall_summary, live_recent_matches, live_winrate_by_map, read_live
 
 __all__ = [
@@ -8,7 +8,6 @@ __all__ = [
     "live_overall_summary",
     "live_recent_matches",
     "live_winrate_by_map",
-    "read_ingested",
     "read_live",
     "stream_source",
 ]

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
 from matchboard.operators.clean import normalize_log
-from matchboard.schema import MATCH_COLUMNS, MATCH_LOG_SCHEMA, MATCHES_SCHEMA
+from matchboard.schema import MATCH_COLUMNS, MATCH_LOG_SCHEMA
 from matchboard.sources.match_log import RosterEntry, clean_null_spellings
+from matchboard.sources.versions import stream_version
 
 
 def stream_source(
@@ -40,25 +41,24 @@ def stream_source(
 def ingest_snapshot(
     source: DataFrame,
     roster: Sequence[RosterEntry],
-    table: str,
+    root: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start appending cleaned rows of a streaming export to ``table``
-    (parquet, partitioned by season). With ``available_now`` the query stops
+    """Start appending cleaned rows of a streaming export to the snapshot under ``root``.
+
+    The stream has a version of its own there, which ``read_snapshot`` finds like any
+    other, so it should deliver the export from its first row. A later full reload
+    replaces that version; start a new stream, with a new checkpoint, after one. With ``available_now`` the query stops
     after the rows available at start; otherwise it keeps running."""
+    spark = source.sparkSession
     cleaned = normalize_log(source, roster).select(*MATCH_COLUMNS)
     writer = (
         cleaned.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("season")
         .option("checkpointLocation", checkpoint)
-        .option("path", table)
+        .option("path", stream_version(spark, root, checkpoint))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    """The committed rows of an ingested table (the sink's log hides partial batches)."""
-    return spark.read.schema(MATCHES_SCHEMA).parquet(table).select(*MATCH_COLUMNS)
