@@ -1,10 +1,11 @@
-"""Nearest neighbours with a forest of hash prefixes.
+"""Exact nearest neighbours: every query is compared with every vector.
 
-Every tree gives a vector a long hash string, one bit for each side of a random plane, and
-keeps the strings sorted. A query descends to the place with its longest matching prefix;
-its neighbours in the sorted order are the vectors that share the next shorter ones. All
-trees ascend together until each has given the same number of candidates. A tree ranks
-its own by distance in half precision, and the best of all trees are measured exactly.
+Queries are handed to all tasks, some at a time, and each task reads its share of the vectors.
+A matrix product bounds the distances of many pairs from below. Pairs that may be among a
+query's nearest are then measured component by component, so rounding loses no neighbour,
+however near to each other or far out vectors lie. The best of all tasks are ranked.
+
+The work grows with the number of queries times the number of vectors.
 
 Equal vectors are one entry with the smallest of their ids.
 """
@@ -15,15 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchboard.plans.ordered import materialize, running
+from matchboard.plans.ordered import materialize
 
-TREES = 32
-BITS = 64
-REACH = 1200
-BLOCK = 20_000
+QUERY_BYTES = 1 << 25
+QUERIES = 256
+ENTRIES = 8192
+FIRST = 1024
+MEASURED = 1 << 16
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -43,61 +46,80 @@ def _entries(rows: DataFrame, k: int) -> DataFrame:
     return groups.select(F.col("ids")[0].alias("entry"), "embedding", "ids")
 
 
-def _hashed(entries: DataFrame, trees: int, seed: int) -> DataFrame:
-    """tree, code, entry and the vector in half precision; codes are integers in the order of the hash strings."""
-    center = entries.select(F.posexplode("embedding")).groupBy("pos").agg(F.avg("col").alias("mean"), F.max(F.abs("col")).alias("most"))
-    center = center.orderBy("pos").collect()
-    scale = max(r["most"] for r in center)
-    center = np.array([r["mean"] for r in center]) / scale
-    planes = np.random.default_rng(seed).standard_normal((len(center), trees * BITS))
-
-    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                vectors = batch.column(1).flatten().to_numpy().reshape(-1, len(center)) / scale
-                bits = np.packbits(((vectors - center) @ planes > 0).reshape(-1, BITS), axis=1).view(">u8").ravel()
-                signed = (bits.astype(np.uint64) ^ np.uint64(1 << 63)).view(np.int64)
-                tree = np.tile(np.arange(trees, dtype=np.int32), batch.num_rows)
-                entry = np.repeat(batch.column(0).to_numpy(), trees)
-                halves = [v.tobytes() for v in vectors.astype(np.float16) for _ in range(trees)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tree), pa.array(signed), pa.array(entry), pa.array(halves, pa.binary())], ["tree", "code", "entry", "vector"]
-                )
-
-    return entries.select("entry", "embedding").mapInArrow(codes, "tree int, code long, entry long, vector binary")
-
-
-def _ascend(reach: int, block: int, keep: int):
-    """For the queries in a block of a sorted tree: the nearest of the entries around them."""
-
-    def search(table: pa.Table) -> pa.Table:
-        table = table.sort_by("place")
-        entry, place = table["entry"].to_numpy(), table["place"].to_numpy()
-        vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float16).reshape(len(entry), -1).astype(np.float32)
-        home = (place - 1) // block == table["block"][0].as_py()
-        pairs = [np.zeros((2, 0), np.int64)]
-        for q in np.flatnonzero(table["is_query"].to_numpy(zero_copy_only=False) & home):
-            first = max(0, q - reach)
-            far = ((vectors[first : q + reach + 1] - vectors[q]) ** 2).sum(axis=1)
-            near = np.argpartition(far, keep)[:keep] if len(far) > keep else np.arange(len(far))
-            pairs.append(np.stack([np.full(len(near), entry[q]), entry[first + near]]))
-        query, found = np.concatenate(pairs, axis=1)
-        return pa.table({"query": query, "entry": found})
+def _distances(a: np.ndarray, i: np.ndarray, b: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Euclidean distances of the rows ``i`` of ``a`` from the rows ``j`` of ``b``."""
+    cuts = [slice(at, at + MEASURED) for at in range(0, len(i), MEASURED)]
+    return np.concatenate([np.zeros(0), *(np.sqrt(((a[i[cut]] - b[j[cut]]) ** 2).sum(axis=1)) for cut in cuts)])
+
+
+def _search(queries: Broadcast, keep: int):
+    """For every query: the ``keep`` nearest of a task's entries; equal distances go by entry."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, asked = queries.value
+        slack = 4 * (asked.shape[1] + 8) * np.finfo(np.float64).eps  # above the rounding error of a product, as a share of both squares
+        squares = (asked**2).sum(axis=1)
+        padded = np.column_stack([asked, np.ones(len(asked))])
+        limit = np.full(len(asked), np.inf)  # squared distance that a query's nearest do not exceed
+        best = {at: (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)) for at in range(0, len(asked), QUERIES)}
+        for batch in (whole.slice(at, ENTRIES) for whole in batches for at in range(0, whole.num_rows, ENTRIES)):
+            entry = batch.column(0).to_numpy()
+            vectors = batch.column(1).flatten().to_numpy().astype(np.float64).reshape(len(entry), -1)
+            mass = (vectors**2).sum(axis=1)
+            factors = np.column_stack([-2 * vectors, (1 - slack) * mass]).T
+            for at, (query, score, found) in best.items():
+                some = slice(at, at + QUERIES)
+                low = padded[some] @ factors
+                if len(entry) >= keep and np.isinf(limit[some]).any():
+                    high = np.partition(low[:, :FIRST] + 2 * slack * mass[:FIRST], keep - 1, axis=1)[:, keep - 1]
+                    limit[some] = np.fmin(limit[some], high + (1 + slack) * squares[some])
+                bound = limit[some] - (1 - slack) * squares[some]
+                i, j = np.divmod(np.flatnonzero(~(low > bound[:, None])), len(entry))
+                if not len(i):
+                    continue
+                query, found = np.concatenate([query, i + at]), np.concatenate([found, entry[j]])
+                score = np.concatenate([score, _distances(asked, i + at, vectors, j)])
+                order = np.lexsort((found, score, query))
+                query = query[order]
+                place = np.arange(len(query)) - np.searchsorted(query, query)
+                order, query, place = order[place < keep], query[place < keep], place[place < keep]
+                best[at] = query, score[order], found[order]
+                full = place == keep - 1
+                limit[query[full]] = np.fmin(limit[query[full]], (1 + slack) * best[at][1][full] ** 2)
+        for query, score, found in best.values():
+            yield pa.RecordBatch.from_arrays([pa.array(names[query]), pa.array(found), pa.array(score)], ["query", "entry", "score"])
 
     return search
 
 
-def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 10, trees: int = TREES, reach: int = REACH, seed: int = 0
-) -> DataFrame:
-    """The k nearest vectors found for each query: query_id, rank (from 1), vec_id, score (Euclidean distance).
-
-    ``vectors`` has vec_id and embedding; ``is_query`` is a condition on vec_id. All rows are
-    indexed. Ties go to the smaller vec_id. Null and zero vectors, those with null or
-    non-finite components or of an unusual dimension, and null ids take no part. Repeated
-    rows count once; a vec_id with several vectors stands for each of them. With at most
-    ``reach`` distinct vectors the result is exact.
+def _nearest_entries(entries: DataFrame, asked: DataFrame, keep: int) -> DataFrame:
+    """query, entry and score of the ``keep`` nearest entries of every entry in ``asked``, itself included."""
+    spark = entries.sparkSession
+    queries = materialize(asked.select("entry").distinct().join(entries.select("entry", "embedding"), "entry"), "asked")
+    width = F.sum(8 * F.size("embedding").cast("long"))
+    parts = -(-(queries.agg(width).first()[0] or 0) // QUERY_BYTES)
+    order = Window.partitionBy("query").orderBy("score", "entry")
+    found = spark.createDataFrame([], "query long, entry long, score double")
+    for part in range(parts):
+        table = queries.where(F.pmod(F.xxhash64("entry"), F.lit(parts)) == part).select("entry", "embedding").toArrow().combine_chunks()
+        if not table.num_rows:
+            continue
+        vectors = np.array(table["embedding"].combine_chunks().flatten(), np.float64).reshape(table.num_rows, -1)
+        shared = spark.sparkContext.broadcast((table["entry"].to_numpy(), vectors))
+        near = entries.select("entry", "embedding").mapInArrow(_search(shared, keep), found.schema)
+        near = near.withColumn("n", F.row_number().over(order)).where(F.col("n") <= keep).drop("n")
+        found = found.unionByName(materialize(near, "near"))
+        shared.unpersist()
+    return found
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
+    """The k nearest vectors of each query: query_id, rank (from 1), vec_id, score (Euclidean distance).
+
+    ``vectors`` has vec_id and embedding; ``is_query`` is a condition on vec_id. Ties go to
+    the smaller vec_id. Null and zero vectors, those with null or non-finite components or
+    of an unusual dimension, and null ids take no part. Repeated rows count once; a vec_id
+    with several vectors stands for each of them.
     """
     rows = materialize(_usable(vectors), "vectors")
     schema = "query_id long, rank int, vec_id long, score double"
@@ -106,22 +128,7 @@ def nearest(
     entries = materialize(_entries(rows, k), "entries")
     asked = rows.where(is_query).distinct().join(entries.select("entry", "embedding"), "embedding").select(F.col("vec_id").alias("query_id"), "entry")
     asked = materialize(asked, "queries")
-    marked = _hashed(entries, trees, seed).join(asked.select("entry").distinct().withColumn("is_query", F.lit(True)), "entry", "left")
-    places = running(marked.withColumn("is_query", F.col("is_query").isNotNull()), ["tree"], [F.col("code"), F.col("entry")], "place")
-    reached = F.sequence(
-        F.floor((F.greatest(F.col("place") - reach, F.lit(1)) - 1) / BLOCK), F.floor((F.col("place") + reach - 1) / BLOCK)
-    )
-    blocks = places.withColumn("block", F.explode(reached)).groupBy("tree", "block")
-    chosen = blocks.applyInArrow(_ascend(reach, BLOCK, 3 * (k + 1)), "query long, entry long").distinct()
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(i).flatten().to_numpy().astype(np.float64).reshape(batch.num_rows, -1) for i in (1, 2))
-            score = np.sqrt(((a - b) ** 2).sum(axis=1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(score)], ["query", "ids", "score"])
-
-    pairs = chosen.join(entries, "entry").join(entries.select(F.col("entry").alias("query"), F.col("embedding").alias("asked")), "query")
-    scored = pairs.select("query", "asked", "embedding", "ids").mapInArrow(measure, "query long, ids array<long>, score double")
+    scored = _nearest_entries(entries, asked, k + 1).join(entries.select("entry", "ids"), "entry")
     order = Window.partitionBy("query").orderBy("score", "vec_id")
     top = scored.select("query", "score", F.explode("ids").alias("vec_id")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     answers = materialize(top.groupBy(F.col("query").alias("entry")).agg(F.sort_array(F.collect_list(F.struct("score", "vec_id"))).alias("top")), "answers")

@@ -188,6 +188,25 @@ def test_nearest_on_few_vectors_is_exact(spark):
         assert [got[q, r] for r in range(1, 6)] == [i for _, i in order[:5]]
 
 
+def assert_nearest_are_exact(spark, vectors, every):
+    """The five nearest of each ``every``-th vector are those that brute force finds."""
+    import pyarrow as pa
+
+    vectors = vectors.astype(np.float32)
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors), pa.list_(pa.float32()))})
+    found = neighbours.nearest(spark.createDataFrame(table), F.col("vec_id") % every == 0, k=5).collect()
+    got = {(r.query_id, r.rank): r.vec_id for r in found}
+    vectors = vectors.astype(float)
+    for q in range(0, len(vectors), every):
+        far = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
+        far[q] = np.inf
+        assert [got[q, r] for r in range(1, 6)] == np.argsort(far, kind="stable")[:5].tolist()
+
+
+def test_nearest_of_many_vectors_without_structure(spark):
+    assert_nearest_are_exact(spark, np.random.default_rng(4).standard_normal((50_000, 64)), 250)
+
+
 def test_toxicity_of_unseen_spellings():
     # Made-up texts; "grumblefrotz" stands for an insult and is spelt differently in the test texts.
     rng = np.random.default_rng(0)
