@@ -207,6 +207,11 @@ def test_nearest_of_many_vectors_without_structure(spark):
     assert_nearest_are_exact(spark, np.random.default_rng(4).standard_normal((50_000, 64)), 250)
 
 
+def test_nearest_in_a_large_group_of_close_vectors(spark):
+    rng = np.random.default_rng(5)
+    assert_nearest_are_exact(spark, rng.standard_normal(64) + 0.0001 * rng.standard_normal((12_000, 64)), 400)
+
+
 def test_toxicity_of_unseen_spellings():
     # Made-up texts; "grumblefrotz" stands for an insult and is spelt differently in the test texts.
     rng = np.random.default_rng(0)
