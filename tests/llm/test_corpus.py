@@ -212,6 +212,12 @@ def test_nearest_in_a_large_group_of_close_vectors(spark):
     assert_nearest_are_exact(spark, rng.standard_normal(64) + 0.0001 * rng.standard_normal((12_000, 64)), 400)
 
 
+def test_nearest_beside_a_huge_vector(spark):
+    vectors = np.random.default_rng(6).standard_normal((4_000, 64))
+    vectors[7] *= 1e8
+    assert_nearest_are_exact(spark, vectors, 200)
+
+
 def test_toxicity_of_unseen_spellings():
     # Made-up texts; "grumblefrotz" stands for an insult and is spelt differently in the test texts.
     rng = np.random.default_rng(0)
