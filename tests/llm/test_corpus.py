@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from matchboard.llm import chat, exact, jaccard, mixing, neighbours, packing, token_counts, token_files, toxicity, web_archive
 from matchboard.llm.components import components
 from matchboard.llm.tokens import encoder
@@ -230,6 +231,19 @@ def test_toxicity_of_unseen_spellings():
     assert bad > 0.7 > 0.5 > good and empty == none == 0
 
 
+def test_pipeline_tells_documents_without_an_id_of_their_own_apart(spark):
+    # Made-up texts: ids are missing or repeated, and some texts are copies or near copies.
+    text = lambda i: " ".join(f"{word}{i}" for word in WORDS[:50])
+    rows = [(None, text(1)), (None, text(2)), (7, text(3)), (7, text(4) + " more"), (3, text(4) + "  more"), (9, text(3)), (2, text(5)), (1, text(5))]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string").repartition(3)
+    left = lambda stage, docs: sorted(((r.doc_id or 0, r.text) for r in stage(spark, docs, "").collect()))
+    unique = sorted([(0, text(1)), (0, text(2)), (7, text(3)), (3, text(4) + "  more"), (1, text(5))])
+    assert left(corpus_pipeline.remove_copies, docs) == unique
+    near = spark.createDataFrame([(5, LONG, "a"), (4, NEAR, "a"), (None, LONG + " end", "a")], docs.schema)
+    kept = spark.createDataFrame([(i or None, t, "a") for i, t in unique], docs.schema)
+    assert left(corpus_pipeline.remove_near_copies, kept.union(near)) == sorted([*unique, (4, NEAR)])
+
+
 def test_empty_tables(spark, nothing):
     encode = encoder(spark, TOKENIZER)
     sizes = mixing.word_counts(nothing, "doc_id", "source")
