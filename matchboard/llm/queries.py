@@ -12,13 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchboard.llm import chat, exact, jaccard, mixing, neighbours, packing, token_counts as counts, token_files, toxicity, web_archive
+from matchboard.llm import chat, exact, fill_in_middle, jaccard, merkle, mixing, neighbours, packing, subwords, token_files, toxicity, web_archive
+from matchboard.llm import token_counts as counts
 from matchboard.llm.tokens import encoder
 from matchboard.plans.ordered import materialize
 from matchboard.plans.tables import table_path
 from matchboard.session import new_work_folder
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 TEXT_END = 49407
 DOCUMENT_END = 1
 TOXIC_FROM = 0.7
@@ -28,8 +30,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +115,38 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_on_labels(docs, table(spark, folder, "labels"), ~held_out)
     scores = toxicity.toxicity_scores(docs, model)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def subword_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    encoded = subwords.encode_texts(table(spark, folder, "documents"), tokenizer_path(PIECES), decode=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove that every document belongs to the dataset, and find those whose received copy lost its line feeds.
+
+    The copies are those of documents whose crc32(doc_id) is even, with every line feed deleted.
+    """
+    docs = table(spark, folder, "documents")
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    received = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = ("doc_id", "source", "lang", "n_chars")
+    rows = docs.select("doc_id", "source", merkle.leaf(*fields, "text").alias("leaf"), merkle.leaf(*fields, received).alias("received"))
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    proved = merkle.manifest(rows).withColumn("folded_root", merkle.folded("received", "proof"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, and read the original back."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
