@@ -64,8 +64,8 @@ def running(
     total, up to and including each row, of every expression in ``sums``.
 
     ``order`` must make the order total (end with a unique column). The offsets
-    table has at most blocks + distinct ``by`` values rows; callers use ``by``
-    of bounded cardinality (a roster player, or nothing), so it is broadcast.
+    table has at most blocks + distinct ``by`` values rows. Spark broadcasts it
+    while it is small; a large one means many small groups, and is joined by sorting.
     """
     sums = dict(sums or {})
     staged = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in sums.items()])
@@ -91,7 +91,7 @@ def running(
         F.coalesce(F.sum("_t_n").over(before), F.lit(0)).alias("_o_n"),
         *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_o_{name}") for name in sums],
     )
-    joined = local.join(F.broadcast(offsets), [*by, BLOCK])
+    joined = local.join(offsets, [*by, BLOCK])
     out = joined.withColumn(counter, F.col("_o_n") + F.col("_local_n"))
     for name in sums:
         out = out.withColumn(name, F.col(f"_o_{name}") + F.col(f"_local_{name}"))
