@@ -345,9 +345,9 @@ def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the clean and the quarantined tables; returns the quarantined rows."""
-    raw = tables.raw_log(spark, data_dir)
+    players = tables.roster(spark, data_dir)
     root = new_work_folder(spark, "quarantine")
-    _, quarantined_path = quality.write_quarantine(raw, tables.roster(spark, data_dir), root)
+    _, quarantined_path = quality.write_quarantine(tables.raw_log(spark, data_dir, players), players, root)
     return spark.read.parquet(quarantined_path).select(*quality.QUARANTINE_COLUMNS)
 
 

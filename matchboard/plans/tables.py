@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchboard.operators.clean import normalize_log
@@ -20,8 +22,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_match_log(spark, table_path(data_dir, "match_log"))
+def raw_log(spark: SparkSession, data_dir: str, players: Sequence[RosterEntry] = ()) -> DataFrame:
+    """The export with its declared columns and all that ``players`` name."""
+    return read_match_log(spark, table_path(data_dir, "match_log"), schema=log_schema(players))
 
 
 def roster(spark: SparkSession, data_dir: str) -> list[RosterEntry]:
@@ -35,8 +38,7 @@ def assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """normalize_log over the folder's export and roster."""
     players = roster(spark, data_dir)
-    log = read_match_log(spark, table_path(data_dir, "match_log"), schema=log_schema(players))
-    return normalize_log(log, players)
+    return normalize_log(raw_log(spark, data_dir, players), players)
 
 
 def games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,21 @@ PLAYER_PAIRS = 6
 PLAYER_RAW_COLUMNS = [f"p{i}_{part}" for i in range(1, PLAYER_PAIRS + 1) for part in ("role", "hero")]
 TRAILING_RAW_COLUMNS = ["replay_code", "notes"]
 
+# Headers of the team's sheet, besides "<player> Role" and "<player> Hero".
+SHEET_HEADERS = {
+    "Sheet Row": "sheet_row",
+    "Match ID": "match_id",
+    "Date": "date",
+    "Season": "season",
+    "Year": "year",
+    "Month": "month",
+    "Map": "map_name",
+    "Gamemode": "gamemode",
+    "Attack Def": "attack_def",
+    "Win Lose": "win_lose",
+    "Notes": "notes",
+}
+
 MATCH_LOG_SCHEMA = T.StructType(
     [T.StructField("sheet_row", T.LongType(), nullable=False)]
     + [

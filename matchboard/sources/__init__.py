@@ -6,6 +6,7 @@ from matchboard.sources.match_log import (
     read_match_log,
     read_roster,
     roster_entries,
+    sheet_roster,
 )
 from matchboard.sources.snapshot import (
     read_snapshot,
@@ -21,5 +22,6 @@ __all__ = [
     "read_snapshot",
     "refresh_snapshot",
     "roster_entries",
+    "sheet_roster",
     "write_snapshot",
 ]

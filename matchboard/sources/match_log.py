@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchboard.functions.text import null_spelling_to_null
-from matchboard.schema import ASSET_FILES_SCHEMA, MATCH_LOG_SCHEMA, ROSTER_SCHEMA
+from matchboard.schema import ASSET_FILES_SCHEMA, MATCH_LOG_SCHEMA, ROSTER_SCHEMA, SHEET_HEADERS
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,11 @@ class RosterEntry:
     hero_column: str
 
 
+def sheet_roster(players: Sequence[str]) -> list[RosterEntry]:
+    """The players, in slot order, with the columns that a headed sheet has for them."""
+    return [RosterEntry(name, slot, f"{name} Role", f"{name} Hero") for slot, name in enumerate(players, start=1)]
+
+
 def log_schema(roster: Sequence[RosterEntry]) -> T.StructType:
     """The declared columns of the export and every other column that the roster names."""
     named = [c for e in roster for c in (e.role_column, e.hero_column)]
@@ -42,13 +47,17 @@ def read_match_log(
 
     ``fmt`` is ``parquet`` for a table export or ``csv`` for a headed sheet export. CSV columns
     are found by their stripped header, in any order; ``headers`` maps a sheet's own headers
-    to column names. A column that the sheet lacks is null.
+    to column names (``SHEET_HEADERS`` if not given). A column that the sheet lacks is null, but
+    its rows are numbered if it doesn't number them; a sheet without any known column is an error.
     """
     if fmt == "csv":
         sheet = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
-        names = [(headers or {}).get(c.strip(), c.strip()) for c in sheet.columns]
+        names = [(SHEET_HEADERS if headers is None else headers).get(c.strip(), c.strip()) for c in sheet.columns]
+        if not set(names) & set(schema.fieldNames()):
+            raise ValueError(f"no column of the match log in {path}, only {[c.strip() for c in sheet.columns]}")
         sheet = sheet.toDF(*[f"_{i}" for i in range(len(names))])
         held = {name: F.col(f"_{i}") for i, name in reversed(list(enumerate(names)))}
+        held.setdefault("sheet_row", F.monotonically_increasing_id() + 1)
         raw = sheet.select(*[held.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
     else:
         raw = spark.read.schema(schema).format(fmt).load(path)

@@ -12,25 +12,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql import types as T
 
 from matchboard.operators.clean import normalize_log
-from matchboard.schema import MATCH_COLUMNS, MATCH_LOG_SCHEMA
-from matchboard.sources.match_log import RosterEntry, clean_null_spellings
+from matchboard.schema import MATCH_COLUMNS
+from matchboard.sources.match_log import RosterEntry, clean_null_spellings, log_schema
 from matchboard.sources.versions import stream_version
 
 
 def stream_source(
     spark: SparkSession,
     path: str,
-    schema: T.StructType = MATCH_LOG_SCHEMA,
+    roster: Sequence[RosterEntry] = (),
     max_files_per_batch: int | None = None,
     file_pattern: str | None = None,
 ) -> DataFrame:
     """Raw export rows arriving as parquet files in the folder ``path``, with null
-    spellings as nulls. ``file_pattern`` (a glob on file names) picks the export
+    spellings as nulls: the declared columns and all that ``roster`` names. ``file_pattern`` (a glob on file names) picks the export
     files when the folder holds other tables too."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(log_schema(roster))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     if file_pattern:

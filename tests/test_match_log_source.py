@@ -1,8 +1,15 @@
 """Sheets with other column orders and more players than usual. All rows are made up for the test."""
 
+import pytest
+
+from builders import ROSTER, export, game
 from matchboard.operators.clean import normalize_log
+from matchboard.operators.quality import write_quarantine
+from matchboard.plans.sheets import import_sheet
 from matchboard.session import new_work_folder
-from matchboard.sources.match_log import RosterEntry, log_schema, read_match_log
+from matchboard.sources.match_log import RosterEntry, log_schema, read_match_log, sheet_roster
+from matchboard.sources.snapshot import read_snapshot, read_snapshot_at, refresh_snapshot, write_snapshot
+from matchboard.streaming import ingest_snapshot, stream_source
 
 
 def test_csv_columns_are_found_by_header(spark):
@@ -19,3 +26,48 @@ def test_roster_may_name_more_columns_than_declared(spark):
     roster = [RosterEntry("Ana", 1, "p7_role", "p7_hero")]
     match = normalize_log(read_match_log(spark, path, schema=log_schema(roster)), roster).first()
     assert [tuple(p) for p in match.lineup] == [("Ana", "Support", "Vex")]
+
+
+def sheet(spark, text: str) -> str:
+    path = new_work_folder(spark, "sheet")
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.option("lineSep", "\n").text(path)
+    return path
+
+
+def test_sheet_is_imported_by_header(spark):
+    # A made-up sheet: padded headers, a column nobody knows, quotes, commas and a line break in cells.
+    text = 'Ben Hero, Map ,Weather,Date,Win Lose,Ana Role,Ana Hero\n" Vex ","Dock, ""old""",dry,1/3/2025,Win,Tank,"K\nai"\n,N/A,,2025-02-01,Lose,,\n'
+    rows = import_sheet(spark, sheet(spark, text), ["Ana", "Ben", "Cy"], date_formats=["M/d/yyyy"]).orderBy("sheet_row").collect()
+    assert [(r.sheet_row, str(r.played_at), r.map_name, r.outcome, r.match_id, r.side) for r in rows] == [
+        (1, "2025-01-03 00:00:00", 'Dock, "old"', "Win", None, None),
+        (2, "2025-02-01 00:00:00", None, "Lose", None, None),
+    ]
+    assert [tuple(p) for p in rows[0].lineup] == [("Ana", "Tank", "K\nai"), ("Ben", None, " Vex "), ("Cy", None, None)]
+
+
+def test_reload_reads_headed_sheets_and_keeps_the_snapshot_on_unknown_ones(spark):
+    root, roster = new_work_folder(spark, "reloaded"), sheet_roster(["Ana"])
+    refresh_snapshot(spark, sheet(spark, "Match ID,Date,Map,Win Lose,Ana Hero\n7,2025-01-03,Dock,Win,Kai\n"), root, roster, fmt="csv")
+    with pytest.raises(ValueError, match="Colour"):
+        refresh_snapshot(spark, sheet(spark, "Colour,Size\nred,3\n"), root, roster, fmt="csv")
+    row = read_snapshot(spark, root).first()
+    assert (row.sheet_row, row.match_id, row.map_name, row.outcome, row.lineup[0].hero) == (1, 7, "Dock", "Win", "Kai")
+
+
+def test_reload_stream_and_quarantine_keep_players_in_any_column(spark, tmp_path):
+    schema = "sheet_row long, match_id string, win_lose string, p7_role string, p7_hero string"
+    path, roster = new_work_folder(spark, "wide"), [RosterEntry("Ana", 1, "p7_role", "p7_hero")]
+    spark.createDataFrame([(1, "5", "Win", "Support", "Vex")], schema).write.parquet(path)
+    heroes = lambda matches: [r.hero for r in matches.select("lineup.hero").collect()]
+    assert heroes(refresh_snapshot(spark, path, new_work_folder(spark, "reloaded"), roster)) == [["Vex"]]
+    streamed = str(tmp_path / "snapshot")
+    ingest_snapshot(stream_source(spark, path, roster), roster, streamed, str(tmp_path / "progress")).awaitTermination()
+    assert heroes(read_snapshot(spark, streamed)) == [["Vex"]]
+    clean, _ = write_quarantine(read_match_log(spark, path, schema=log_schema(roster)), roster, new_work_folder(spark, "quarantine"))
+    assert heroes(spark.read.parquet(clean)) == [["Vex"]]
+
+
+def test_snapshot_has_one_file_for_a_small_season(spark):
+    rows = [dict(game(), season=f"Season {i % 3}") for i in range(60)]
+    path = write_snapshot(normalize_log(export(spark, rows).repartition(8), ROSTER), new_work_folder(spark, "snapshot"))
+    assert len(read_snapshot_at(spark, path).inputFiles()) == 3
