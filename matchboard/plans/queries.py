@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchboard.operators import assets as asset_ops
-from matchboard.operators import breakdowns, domains, history, leaders, models, periods, profile, quality, rates, teams, trends
+from matchboard.operators import breakdowns, combinations, domains, form, history, leaders, models, periods, profile, quality, rates, spellings, teams, trends
 from matchboard.operators import games as games_ops
 from matchboard.operators.dashboard import dashboard
 from matchboard.plans import publish, tables
@@ -363,6 +363,14 @@ def hero_role_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.hero_role_consistency(tables.games(spark, data_dir))
 
 
+def name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spellings.name_spellings(tables.matches(spark, data_dir))
+
+
+def curated_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spellings.curated_log(tables.matches(spark, data_dir), len(tables.roster(spark, data_dir)))
+
+
 # Profiles at scale
 
 
@@ -374,6 +382,28 @@ def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_distinct_ids(tables.matches(spark, data_dir))
 
 
+# Form
+
+
+def play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form.play_sessions(tables.games(spark, data_dir))
+
+
+def form_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form.form_stretches(tables.games(spark, data_dir))
+
+
+def fair_hero_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return form.fair_hero_ranking(tables.games(spark, data_dir))
+
+
+# Combinations
+
+
+def hero_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return combinations.hero_combinations(tables.matches(spark, data_dir), MIN_GAMES)
+
+
 # Models
 
 
