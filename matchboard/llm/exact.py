@@ -2,10 +2,11 @@
 
 Texts are equal when they are identical without the ASCII white space
 ``[\\x20\\x09-\\x0D]``. Only hashes are grouped. The bytes of texts whose hash repeats are then
-compared inside their group, by their smallest and largest value, which is aggregated
-before it is shuffled; a group that holds different texts is split by text. The texts are
-joined with the repeated hashes by a sorted merge at every size, as these hashes grow with
-the corpus.
+compared inside their group, by their smallest and largest value; a group that holds
+different texts is split by text. The texts are joined with the repeated hashes by a sorted
+merge at every size, as these hashes grow with the corpus. The few hashes that hold more than a
+thousandth of all texts are dealt to many tasks, each of which finds its own smallest and
+largest text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from pyspark.sql import functions as F
 
 from matchboard.plans.ordered import materialize
 
+# A hash is frequent above this share of all texts, so fewer than 1 / FREQUENT are; each is dealt to PARTS tasks.
+FREQUENT = 0.001
+PARTS = 64
+
 
 def without_space(text: Column) -> Column:
     for code in (0x20, *range(0x09, 0x0E)):
@@ -40,6 +45,17 @@ def _choose(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _different_texts(texts: DataFrame, repeated: DataFrame, rows: int) -> DataFrame:
+    """The hashes of ``repeated`` that different texts share."""
+    frequent = repeated.where(F.col("count") > FREQUENT * rows).select("hash", F.lit(PARTS).alias("parts"))
+    known = F.coalesce("parts", F.lit(1))
+    dealt = texts.join(F.broadcast(frequent), "hash", "left").withColumn("part", F.pmod(F.xxhash64("doc_id", "chars"), known).cast("int"))
+    wanted = repeated.join(F.broadcast(frequent), "hash", "left").select("hash", F.explode(F.sequence(F.lit(0), known - 1)).alias("part"))
+    extremes = lambda smallest, largest: (F.min(smallest).alias("a"), F.max(largest).alias("b"))
+    parts = dealt.join(wanted.hint("merge"), ["hash", "part"], "left_semi").groupBy("hash", "part").agg(*extremes("bare", "bare"))
+    return parts.groupBy("hash").agg(*extremes("a", "b")).where("a <> b").select("hash")
+
+
 def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md5) -> DataFrame:
     """Which row of each group of equal texts stays: the longest original text, then the smallest doc_id.
 
@@ -55,13 +71,9 @@ def exact_duplicates(docs: DataFrame, content_hash: Callable[[Column], Column] =
         .withColumn("row", F.monotonically_increasing_id()),
         "hashes",
     )
-    repeated = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"), "repeated")
+    repeated = materialize(hashed.groupBy("hash").count().where("count > 1"), "repeated")
     texts = bare.withColumn("hash", content_hash(F.col("bare")).cast("string"))
-    collided = materialize(
-        texts.join(repeated.hint("merge"), "hash", "left_semi").groupBy("hash").agg(F.min("bare").alias("a"), F.max("bare").alias("b"))
-        .where("a <> b").select("hash"),
-        "collided",
-    )
+    collided = materialize(_different_texts(texts, repeated, hashed.count()), "collided")
     if collided.isEmpty():
         return _choose(hashed, "hash")
     split = texts.join(collided, "hash", "left_semi").withColumn("text_sha256", F.sha2("bare", 256))

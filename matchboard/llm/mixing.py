@@ -87,10 +87,18 @@ def settle(fractions: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, int]:
 def mix_sources(sizes: DataFrame, targets: DataFrame, seed: int = 0, block: int = BLOCK) -> DataFrame:
     """How often the mix takes each document: the columns of ``sizes`` and source_size, target, copies.
 
-    ``sizes`` has doc_id, source and size. The result depends on the rows and the seed
-    alone. Repeated rows are documents of their own; documents without words are taken like
-    any other of their source, and those of a source without words are not taken.
+    ``sizes`` has doc_id, source and size; its other columns stay, unless they have the name of an
+    added one. The result depends on the rows and the seed alone. Repeated rows are documents of
+    their own; documents without words are taken like any other of their source, and those of a
+    source without words are not taken.
     """
+    added = ["source_size", "target", "copies"]
+    kept = [F.col("document")[c].alias(c) for c in sizes.columns if c not in added]
+    rows = sizes.select("doc_id", "source", "size", F.struct(*sizes.columns).alias("document"))
+    return _mixed(rows, targets, seed, block).select(*kept, *added)
+
+
+def _mixed(sizes: DataFrame, targets: DataFrame, seed: int, block: int) -> DataFrame:
     ranked = _ranked(sizes, [F.desc("size"), F.col("doc_id")])
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     joined = ranked.join(materialize(targets, "targets").withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))).drop("_of")

@@ -112,9 +112,14 @@ def pieces(docs: DataFrame, make_encoder: Callable, end_id: int, capacity: int =
 def pack(parts: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add sequence_id and offset to pieces with a ``length`` from 1 to ``capacity``.
 
-    Other columns stay. The pieces of a sequence lie one after the other from offset 0 and
-    together hold at most ``capacity`` tokens. An empty table stays empty.
+    Other columns stay, unless they have the name of an added one. The pieces of a sequence lie one
+    after the other from offset 0 and together hold at most ``capacity`` tokens. An empty table stays empty.
     """
+    kept = [F.col("piece")[c].alias(c) for c in parts.columns if c not in ("sequence_id", "offset")]
+    return _packed(parts.select("length", F.struct(*parts.columns).alias("piece")), capacity).select(*kept, "sequence_id", "offset")
+
+
+def _packed(parts: DataFrame, capacity: int) -> DataFrame:
     step = -(-capacity // CLASSES)
     room = capacity // step
     width = F.least(F.ceil(F.col("length") / step), F.lit(room)).cast("int")

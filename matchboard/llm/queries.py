@@ -23,7 +23,6 @@ TOKENIZER = "word_bpe_49k.json"
 PIECES = "piece_bpe_32k.model"
 TEXT_END = 49407
 DOCUMENT_END = 1
-TOXIC_FROM = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,7 +113,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = toxicity.train_on_labels(docs, table(spark, folder, "labels"), ~held_out)
     scores = toxicity.toxicity_scores(docs, model)
-    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def subword_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ BUCKETS = 1 << 18
 LENGTHS = (3, 4, 5)
 WINDOW = 12
 DIMENSIONS = 12
+# Documents that score this or more are called toxic.
+TOXIC_FROM = 0.7
 
 # Byte classes: 0 ends words (white space, ASCII punctuation); A-Z count as a-z.
 _SYMBOL = np.arange(256, dtype=np.uint32)
@@ -71,7 +74,7 @@ def _word_sums(found: Grams, values: np.ndarray) -> np.ndarray:
 
 
 def _repeated(found: Grams) -> np.ndarray:
-    """Words that also stand among the ``WINDOW`` words before them; a window counts each word once."""
+    """Words that also stand among the ``WINDOW`` words before them."""
     names = _word_sums(found, found.ids[0] * 1000.0 + found.ids[-1]) + (found.ends - found.begins)
     order = np.argsort(names, kind="stable")
     near = (np.diff(names[order]) == 0) & (np.diff(order) < WINDOW)
@@ -82,7 +85,9 @@ def best_windows(found: Grams, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     """For each text: first word of its most toxic window, words in it, and its average weight."""
     values = np.where(found.valid, weights[found.ids], 0).sum(axis=0, dtype=np.float64)
     words = _word_sums(found, values) / np.maximum(_word_sums(found, found.valid.sum(axis=0)), 1)
-    words[_repeated(found)] = 0
+    # A toxic word counts once in a window; its repetitions count as ordinary words.
+    again = _repeated(found)
+    words[again] = np.minimum(words[again], np.median(words) if len(words) else 0)
     sums = np.concatenate([[0.0], np.cumsum(words)])
     texts = len(found.before) - 1
     first, size, score = found.before[:-1].copy(), np.zeros(texts, np.int64), np.zeros(texts)
@@ -95,18 +100,20 @@ def best_windows(found: Grams, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first, size, score
 
 
-@dataclass
-class Model:
+class Model(NamedTuple):
+    """The weight of every n-gram's bucket, averaged over a window, and a constant: log odds of being toxic."""
+
     weights: np.ndarray
     bias: float
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The chance, from 0 to 1, that each text is toxic; it is 0 for texts without words."""
-        parts = [np.zeros(0)]
-        for _, data, offsets in text_chunks(texts):
-            _, size, score = best_windows(grams(data, offsets), self.weights)
-            parts.append(np.where(size > 0, 1 / (1 + np.exp(-np.clip(score + self.bias, -30, 30))), 0.0))
-        return np.concatenate(parts)
+
+def score_texts(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
+    """The chance, from 0 to 1, that each text is toxic; it is 0 for texts without words."""
+    parts = [np.zeros(0)]
+    for _, data, offsets in text_chunks(texts):
+        _, size, score = best_windows(grams(data, offsets), weights)
+        parts.append(np.where(size > 0, 1 / (1 + np.exp(-np.clip(score + bias, -30, 30))), 0.0))
+    return np.concatenate(parts)
 
 
 def _log_odds(texts: list[str], labels: np.ndarray) -> np.ndarray:
@@ -182,6 +189,34 @@ def train(texts: list[str], labels: np.ndarray, passes: int = 5, steps: int = 12
     return Model((embeddings @ (softmax[:, 1] - softmax[:, 0])).astype(np.float32), float(biases[1] - biases[0]))
 
 
+def calibrate(texts: list[str], labels: np.ndarray, clean_weight: float = 1.0, toxic_from: float = TOXIC_FROM, folds: int = 3) -> Model:
+    """Train, and set the constant so that scores from ``toxic_from`` on find toxic documents best.
+
+    Each third of the texts is scored by a model of the others. The threshold is where these
+    scores give the best balance of found documents and false alarms (F1), halfway to the next
+    score; ``clean_weight`` is how many clean documents each of the clean texts stands for.
+    """
+    model, fold = train(texts, labels), np.random.default_rng(1).permutation(len(texts)) % folds
+    held_out = np.zeros(len(texts))
+    for k in range(folds):
+        rest, part = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+        if len(set(labels[rest])) < 2:
+            return model
+        scores = score_texts(pa.array([texts[i] for i in part], pa.large_string()), *train([texts[i] for i in rest], labels[rest]))
+        held_out[part] = _log_odds_of(np.clip(scores, 1e-9, 1 - 1e-9))
+    order = np.argsort(-held_out)
+    scores, toxic = held_out[order], labels[order]
+    balance = 2 * np.cumsum(toxic) / (np.cumsum(np.where(toxic, 1, clean_weight)) + toxic.sum())
+    balance[:-1][np.diff(scores) == 0] = 0
+    best = int(balance.argmax())
+    threshold = (scores[best] + scores[min(best + 1, len(scores) - 1)]) / 2
+    return Model(model.weights, model.bias + _log_odds_of(toxic_from) - threshold)
+
+
+def _log_odds_of(chance):
+    return np.log(chance / (1 - chance))
+
+
 def train_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None = None, sample: int = 2000) -> Model:
     """Train on at most ``sample`` documents of each class, those with the smallest hash of doc_id.
 
@@ -191,22 +226,24 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, usable: Column | None =
     ids = labels.where("toxic in (0, 1) and doc_id is not null").where(F.lit(True) if usable is None else usable)
     ids = ids.groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
     chosen = [ids.where(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(sample) for c in (0, 1)]
-    rows = docs.join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("id"))
-    rows = sorted(rows.select("id", F.coalesce("text", F.lit("")), "toxic").collect())
+    texts = docs.select(F.col("doc_id").alias("of"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), F.col("of") == F.col("id"))
+    rows = sorted(rows.select("id", "text", "toxic").collect())
     known = np.array([r.toxic for r in rows], dtype=np.int64)
     if len(set(known)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), -5.0)
-    return train([r[1] for r in rows], known)
+    labelled = ids.where("toxic = 0").count()
+    return calibrate([r[1] for r in rows], known, clean_weight=max(1.0, labelled / int((known == 0).sum())))
 
 
 def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
     """All columns of ``docs`` but text, and score. Null and empty texts get a low score, repeated rows one each."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     columns = [c for c in docs.columns if c not in ("text", "score")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(shared.value.score(batch.column(0)), pa.float64())
+            scores = pa.array(score_texts(batch.column(0), *shared.value), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], [*columns, "score"])
 
     rest = docs.select(*columns)
@@ -215,11 +252,11 @@ def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: Model, limit: float) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``limit``, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     text = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(shared.value.score(batch.column(text)) < limit))
+            yield batch.filter(pa.array(score_texts(batch.column(text), *shared.value) < limit))
 
     return docs.mapInArrow(keep, docs.schema)

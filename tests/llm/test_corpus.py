@@ -227,7 +227,7 @@ def test_toxicity_of_unseen_spellings():
     model = toxicity.train(texts, np.array([int(i % 4 == 0) for i in range(400)]))
     import pyarrow as pa
 
-    bad, good, empty, none = model.score(pa.array([" ".join(clean() + ["grumblefrots"] + clean()), " ".join(clean()), "", None]))
+    bad, good, empty, none = toxicity.score_texts(pa.array([" ".join(clean() + ["grumblefrots"] + clean()), " ".join(clean()), "", None]), *model)
     assert bad > 0.7 > 0.5 > good and empty == none == 0
 
 
@@ -255,3 +255,36 @@ def test_empty_tables(spark, nothing):
     assert neighbours.nearest(vectors, F.col("vec_id") > 0).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.toxicity_scores(nothing, toxicity.train_on_labels(nothing, labels)).count() == 0
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    # Made-up texts and labels; the extra columns have names that the stages use themselves.
+    extra = ["id", "toxic", "_document", "_copies", "_copy", "_times", "row", "place", "target", "size", "copies"]
+    docs = spark.createDataFrame([(i, f"text number {i} of some", "ab"[i % 2]) for i in range(6)], "doc_id long, text string, source string")
+    docs = docs.select("*", *[F.lit(n).alias(name) for n, name in enumerate(extra)])
+    folder = new_work_folder(spark, "labelled")
+    spark.createDataFrame([(i, i % 2) for i in range(6)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns, name
+        assert {tuple(r)[3:] for r in kept.collect()} <= {tuple(range(len(extra)))}
+    sizes = mixing.word_counts(docs, "doc_id", "source", "place", "target")
+    mixed = mixing.mix_sources(sizes, mixing.source_targets(sizes))
+    assert mixed.columns == ["doc_id", "source", "place", "size", "source_size", "target", "copies"] and {r.place for r in mixed.collect()} == {7}
+    pieces = spark.createDataFrame([(5, "a", "b", "c"), (9, "a", "b", "c")], "length long, sequence_id string, _row string, _width string")
+    packed = packing.pack(pieces)
+    assert packed.columns == ["length", "_row", "_width", "sequence_id", "offset"]
+    assert sorted(tuple(r)[:4] for r in packed.collect()) == [(5, "b", "c", 0), (9, "b", "c", 0)]
+
+
+def test_threshold_fits_the_training_texts():
+    # Made-up texts; "grumblefrotz" stands for an insult, and some texts hold only a part of it.
+    rng = np.random.default_rng(2)
+    clean = lambda: [WORDS[i][1:] + "ab" for i in rng.integers(0, 400, 40)]
+    texts = [" ".join(clean() + (["grumblefrotz" if i % 8 else "frotz"] if i % 4 == 0 else []) + clean()) for i in range(240)]
+    labels = np.array([int(i % 4 == 0) for i in range(240)])
+    import pyarrow as pa
+
+    called = toxicity.score_texts(pa.array(texts), *toxicity.calibrate(texts, labels)) >= toxicity.TOXIC_FROM
+    assert (called == labels).mean() > 0.97
+    assert toxicity.calibrate(texts[:5], np.array([1, 0, 0, 0, 0])).weights.shape == (toxicity.BUCKETS,)
