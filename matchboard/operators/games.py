@@ -37,14 +37,15 @@ def in_period(
     return matches
 
 
-def player_games(matches: DataFrame, players: Sequence[str] | None = None) -> DataFrame:
+def player_games(matches: DataFrame, players: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One row per roster player per decided match that player played.
 
     A player counts when their role is present (not null, not exactly
     'not present', tested as typed) and their hero is non-blank after stripping.
-    Role and hero come out stripped; everything else as in ``matches``.
+    Role and hero come out stripped; everything else as in ``matches``. Columns
+    named in ``keep`` are passed through at the end.
     """
-    exploded = decided(matches).select(*MATCH_SCALAR_COLUMNS, F.inline("lineup"))
+    exploded = decided(matches).select(*MATCH_SCALAR_COLUMNS, *keep, F.inline("lineup"))
     kept = exploded.where(
         F.col("role").isNotNull() & (F.col("role") != ABSENT) & key("hero").isNotNull()
     )
@@ -64,4 +65,5 @@ def player_games(matches: DataFrame, players: Sequence[str] | None = None) -> Da
         "outcome",
         strip("role").alias("role"),
         strip("hero").alias("hero"),
+        *keep,
     )

@@ -15,7 +15,7 @@ from matchboard.operators import assets as asset_ops
 from matchboard.operators import breakdowns, combinations, domains, form, history, leaders, models, periods, profile, quality, rates, spellings, teams, trends
 from matchboard.operators import games as games_ops
 from matchboard.operators.dashboard import dashboard
-from matchboard.plans import publish, tables
+from matchboard.plans import publish, release, tables
 from matchboard.plans.ordered import materialize
 from matchboard.session import new_work_folder
 from matchboard.sources import snapshot
@@ -443,3 +443,10 @@ def stats_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.materialize_stats(
         tables.matches(spark, data_dir), tables.roster(spark, data_dir), tables.assets(spark, data_dir), new_work_folder(spark, "stats"), MIN_GAMES
     )
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repairs the export, publishes every table of the dashboard as one release and reads its statistics."""
+    root, players = new_work_folder(spark, "dashboard"), tables.roster(spark, data_dir)
+    release.release_dashboard(tables.matches(spark, data_dir), len(players), tables.assets(spark, data_dir), root, MIN_GAMES)
+    return release.read_release(spark, root)["period_statistics"]

@@ -52,11 +52,25 @@ def stream_version(spark: SparkSession, root: str, checkpoint: str) -> str:
     return f"{root.rstrip('/')}/{mine[0]}" if mine else new_version(root, f"{time.time_ns():020d}-{tag}")
 
 
+def _folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """Name and path of every version folder under ``root``, complete or not, the oldest first."""
+    fs, hpath = _fs_path(spark, root)
+    found = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()} if fs.exists(hpath) else {}
+    return {name: found[name] for name in sorted(found) if name.startswith(VERSION_PREFIX)}
+
+
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """All complete version folders under ``root``, the oldest first."""
+    return [path for path in _folders(spark, root).values() if is_complete(spark, path)]
+
+
 def latest_complete(spark: SparkSession, root: str, before: str | None = None) -> str | None:
     """The newest complete version folder under ``root``, optionally only of those named before ``before``."""
-    fs, hpath = _fs_path(spark, root)
-    if not fs.exists(hpath):
-        return None
-    folders = {s.getPath().getName(): s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()}
-    names = [n for n in folders if n.startswith(VERSION_PREFIX) and (before is None or n < f"{VERSION_PREFIX}{before}")]
-    return next((folders[n] for n in sorted(names, reverse=True) if is_complete(spark, folders[n])), None)
+    paths = [path for name, path in _folders(spark, root).items() if before is None or name < f"{VERSION_PREFIX}{before}"]
+    return next((path for path in reversed(paths) if is_complete(spark, path)), None)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a version folder whose parts were written one by one as complete."""
+    fs, hpath = _fs_path(spark, f"{path}/{SUCCESS_MARKER}")
+    fs.create(hpath).close()
