@@ -130,11 +130,13 @@ def write_quarantine(raw: DataFrame, roster, root: str) -> tuple[str, str]:
 
 def duplicate_matches(matches: DataFrame) -> DataFrame:
     """Valid match ids on two or more rows, their row span and whether all their
-    cleaned cells (except the sheet row) agree. Agreement is min == max of the
+    cleaned cells (except the sheet row) agree. Repeated ids are found first, from that
+    column alone, and only their rows are compared. Agreement is min == max of the
     row as a struct, a partial aggregate that needs no distinct."""
     rest = F.struct(*[c for c in MATCH_COLUMNS if c != "sheet_row"])
+    repeated = matches.where("match_id is not null").groupBy("match_id").agg(F.count("*").alias("_n")).where("_n > 1").select("match_id")
     per_id = (
-        matches.where(F.col("match_id").isNotNull())
+        matches.join(repeated, "match_id", "left_semi")
         .groupBy("match_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -144,7 +146,7 @@ def duplicate_matches(matches: DataFrame) -> DataFrame:
             F.max(rest).alias("_hi"),
         )
     )
-    return per_id.where(F.col("rows") > 1).select(
+    return per_id.select(
         "match_id", "rows", "first_row", "last_row", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
     )
 

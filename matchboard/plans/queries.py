@@ -214,7 +214,7 @@ def player_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_pair_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return teams.player_pair_winrate(tables.matches(spark, data_dir), tables.roster(spark, data_dir))
+    return teams.player_pair_winrate(tables.matches(spark, data_dir))
 
 
 def lineup_winrate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,9 +440,7 @@ def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes every statistics table for all players and periods; returns the
     list of published tables with their row counts."""
-    return publish.materialize_stats(
-        tables.matches(spark, data_dir), tables.roster(spark, data_dir), tables.assets(spark, data_dir), new_work_folder(spark, "stats"), MIN_GAMES
-    )
+    return publish.materialize_stats(tables.matches(spark, data_dir), tables.assets(spark, data_dir), new_work_folder(spark, "stats"), MIN_GAMES)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ def test_running_counts_equal_a_plain_window(spark, blocks, n):
 def test_rolling_and_streaks_match_python(spark):
     df, rows = made_up_games(spark)
     numbered = trends.running_winrate(df.withColumn("hero", F.lit("Vex")))
-    rolling = {(r.player, r.game_num): (r.games, r.wins) for r in trends.rolling_winrate(numbered, 20).collect()}
+    by_stretch = [{(r.player, r.game_num): (r.games, r.wins) for r in trends.rolling_winrate(numbered, 20, n).collect()} for n in (10_000, 33, 7)]
+    rolling = by_stretch[0]
+    assert rolling == by_stretch[1] == by_stretch[2]
     streaks = {r.player: (r.longest_win, r.longest_loss, r.current) for r in trends.win_streaks(numbered).collect()}
     for player, seq in python_order(rows).items():
         outcomes = [r[4] for r in seq]

@@ -93,7 +93,7 @@ def test_pairs_and_lineups(spark):
     rows = [game(p1=("Striker", "Vex"), p2=("Tank", "Orm")) for _ in range(5)]
     rows += [game(outcome="Lose", p1=("Striker", "Vex"), p3=("Support", "Mend"))]
     matches = normalize_log(export(spark, rows), ROSTER)
-    pairs = {(r.player_a, r.player_b): (r.games, r.wins) for r in teams.player_pair_winrate(matches, ROSTER).collect()}
+    pairs = {(r.player_a, r.player_b): (r.games, r.wins) for r in teams.player_pair_winrate(matches).collect()}
     assert pairs == {("Ana", "Ben"): (5, 5), ("Ana", "Cy"): (1, 0)}
     lineups = {r.lineup: (r.size, r.games) for r in teams.lineup_winrate(matches, 5).collect()}
     assert lineups == {"Ana+Ben": (2, 5)}
