@@ -43,12 +43,17 @@ def in_blocks(df: DataFrame, by: Sequence[str], order: Sequence[Column], blocks:
     of every row is written once and read back: every later use, and every
     task recomputed after an executor loss, sees the same blocks. The input is
     frozen first, so the upstream plan runs once rather than once for the
-    sample and once for the shuffle.
+    sample and once for the shuffle. That first copy is deleted again.
     """
     n = blocks or block_count(df)
-    rows = materialize(df, "rows")
-    ranged = rows.repartitionByRange(n, *[F.col(c) for c in by], *order).withColumn(BLOCK, F.spark_partition_id())
-    return materialize(ranged, "blocks")
+    spark = df.sparkSession
+    copy = new_work_folder(spark, "rows")
+    df.write.parquet(copy)
+    ranged = spark.read.parquet(copy).repartitionByRange(n, *[F.col(c) for c in by], *order).withColumn(BLOCK, F.spark_partition_id())
+    frozen = materialize(ranged, "blocks")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(copy)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return frozen
 
 
 def running(
