@@ -18,7 +18,7 @@ import corpus_pipeline
 from matchboard.llm import chat, exact, jaccard, mixing, neighbours, packing, token_counts, token_files, toxicity, web_archive
 from matchboard.llm.components import components
 from matchboard.llm.tokens import encoder
-from matchboard.session import new_work_folder
+from matchboard.session import new_work_folder, shared_root
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, source string, score double"
@@ -288,3 +288,13 @@ def test_threshold_fits_the_training_texts():
     called = toxicity.score_texts(pa.array(texts), *toxicity.calibrate(texts, labels)) >= toxicity.TOXIC_FROM
     assert (called == labels).mean() > 0.97
     assert toxicity.calibrate(texts[:5], np.array([1, 0, 0, 0, 0])).weights.shape == (toxicity.BUCKETS,)
+
+
+def test_similar_documents_leaves_only_the_tables_it_reads(spark):
+    folder = f"{shared_root(spark)}/matchboard".removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    texts = ["one two three four five six", "one two three four five six", "one two three four five six seven", "else"]
+    found = jaccard.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), k=2)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert left == {"points", "classes"}
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 3}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchboard.operators import trends
-from matchboard.plans.ordered import running
+from compare import left_shuffle_files, shuffle_files
+from matchboard.plans.ordered import discard, materialize, running
 
 
 def made_up_games(spark, n=400, seed=7):
@@ -75,3 +77,16 @@ def test_running_winrate_last_row_equals_dated_summary(spark, small_dir):
     assert sorted((r.player, round(r.r, 12), r.n) for r in last.collect()) == sorted(
         (r.player, round(r.r, 12), r.n) for r in summary.collect()
     )
+
+
+def test_written_tables_leave_no_shuffles_and_can_be_discarded(spark):
+    before = shuffle_files(spark)
+    table = materialize(spark.range(1000).repartition(4, "id"), "numbers")
+    assert not left_shuffle_files(spark, before)
+    assert table.count() == 1000
+    folder = os.path.dirname(table.inputFiles()[0]).removeprefix("file://")
+    with pytest.raises(KeyError):  # only tables that were written here can be deleted
+        discard(spark.read.parquet(folder))
+    assert os.path.isdir(folder)
+    discard(table)
+    assert not os.path.exists(folder)
