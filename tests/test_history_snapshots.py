@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from builders import ROSTER, export, game
 from matchboard.operators import assets, history
 from matchboard.operators.clean import normalize_log
+from matchboard.operators.quality import snapshot_diff
 from matchboard.schema import MATCHES_SCHEMA
 from matchboard.session import new_work_folder
 from matchboard.sources import snapshot
@@ -101,3 +102,14 @@ def test_history_page_rows(spark):
     ]
     people = [tuple(p) for p in page.where("position = 1").first().participants]
     assert people == [("Ana", "Tank", "Kai", "/assets/heroes/kai.png"), ("Ben", "N/A", "Lo", "/assets/heroes/default_hero.png")]
+
+
+def test_snapshot_diff_shuffles_no_lineups(spark):
+    schema = "lineup array<struct<player:string,role:string,hero:string>>, played_at timestamp_ntz, sheet_row long"
+    rows = [[("Ana", None, "Kai")], [("Ana", "Kai", None)], [None], None]
+    old = spark.createDataFrame([(cells, None, i) for i, cells in enumerate(rows)], schema)
+    new = spark.createDataFrame([(cells, None, i) for i, cells in enumerate([rows[1], rows[1], [(None, None, None)], rows[2]])], schema)
+    diff = snapshot_diff(old, new, ["sheet_row", "lineup"])
+    assert sorted(r.sheet_row for r in diff.collect()) == [0, 2, 3]
+    sides = diff._jdf.queryExecution().optimizedPlan().toString()
+    assert sides.count("md5(") == 2
