@@ -20,6 +20,7 @@ def test_every_sheet_by_its_own_header(spark):
     sheet(spark, root, 3, ["Ana Hero", "Ana Role", "Map"], [("Kai", "Tank", "Dock")])
     sheet(spark, root, 5, ["Win Lose", "Ana Hero", "Ana Role"], [("Win", "Kai", "Tank")])  # not asked for
     matches, problems = load_team_sheets(spark, root, {1: ["Ana"], 2: ["Ana", "Ben"], 3: ["Ana"], 4: ["Ana"]})
+    assert "strategy=broadcast" in matches._jdf.queryExecution().optimizedPlan().toString()  # no shuffle by team
     assert set(problems) == {3, 4} and problems[3] == "lacks win_lose"
     found = {(r.team, r.map_name, r.outcome, str(r.played_at)[:10], tuple(tuple(p) for p in r.lineup)) for r in matches.collect()}
     assert found == {
