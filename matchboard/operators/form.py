@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchboard.operators.games import WIN
 from matchboard.operators.rates import keyed, rate_table
 from matchboard.operators.trends import play_order
-from matchboard.plans.ordered import BLOCK, materialize, running
+from matchboard.plans.ordered import BLOCK, in_blocks, materialize, running
 
 
 def play_sessions(games: DataFrame) -> DataFrame:
@@ -31,15 +31,18 @@ def form_stretches(games: DataFrame) -> DataFrame:
     With W wins in N games, let a player's level rise by N - W at a win and fall by W at a loss. A
     stretch's surplus of wins is then its rise of the level, divided by N; both are whole numbers, so
     surpluses are compared exactly. The best stretch that ends at a game starts at the lowest level
-    before it, which every block of games finds for itself and hands on to later blocks.
+    before it. Every block of games finds its own best stretch, its lowest level and its first highest one;
+    a stretch over several blocks joins the lowest level of earlier blocks to the highest of its last block.
     Of equal stretches the one that ends first counts, then the shortest. Players
     with only wins or only losses have none.
     """
     won = (F.col("outcome") == WIN).cast("bigint")
     dated = games.where(F.col("played_at").isNotNull()).select("player", "sheet_row", "match_id", "played_at", won.alias("won"))
-    numbered = materialize(running(dated, ["player"], play_order(), "game_num", {"wins": F.col("won")}, keep_block=True), "numbered-games")
-    totals = numbered.groupBy("player").agg(F.max("game_num").alias("all_games"), F.max("wins").alias("all_wins"))
-    played = numbered.join(totals.where("all_wins > 0 and all_wins < all_games"), "player")
+    placed = in_blocks(dated, ["player"], play_order())
+    totals = placed.groupBy("player").agg(F.count("*").alias("all_games"), F.sum("won").alias("all_wins"))
+    # Written first, the totals have a known size: a row for each player is broadcast, and no player's games meet in one task.
+    mixed = materialize(totals.where("all_wins > 0 and all_wins < all_games"), "player-totals")
+    played = running(placed, ["player"], play_order(), "game_num", {"wins": F.col("won")}, keep_block=True).join(mixed, "player")
 
     whole = lambda c: c.cast("decimal(19,0)")
     level = lambda wins, count: whole(F.col("all_games")) * whole(wins) - whole(F.col("all_wins")) * whole(count)
@@ -48,24 +51,32 @@ def form_stretches(games: DataFrame) -> DataFrame:
     start = lambda sign: F.struct(
         level(wins_before, games_before).alias("level"), (F.col("game_num") * sign).alias("order"), "game_num", "played_at", wins_before.alias("wins")
     )
-    levels = played.select("player", BLOCK, "all_games", "game_num", "played_at", "wins", level(F.col("wins"), F.col("game_num")).alias("level"), start(-1).alias("low"), start(1).alias("high"))
-
-    in_block = Window.partitionBy("player", BLOCK).orderBy("game_num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = Window.partitionBy("player").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = levels.groupBy("player", BLOCK).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    handed = blocks.select("player", BLOCK, F.min("low").over(earlier).alias("low_before"), F.max("high").over(earlier).alias("high_before"))
-    ends = levels.withColumn("low", F.min("low").over(in_block)).withColumn("high", F.max("high").over(in_block)).join(handed, ["player", BLOCK])
-
-    def stretch(kind: str, first: Column, sign: int) -> Column:
-        gain = F.col("level") - first["level"]
-        return F.struct(
-            F.lit(kind).alias("kind"), (gain * -sign).alias("rank"), F.col("game_num").alias("last_game"), (-first["game_num"]).alias("shortest"),
-            first["game_num"].alias("first_game"), first["played_at"].alias("started"), F.col("played_at").alias("ended"),
-            (F.col("wins") - first["wins"]).alias("wins"), (gain.cast("double") / F.col("all_games")).alias("surplus"),
+    # The first of equal ends sorts first among highest (sign 1) and among lowest (sign -1).
+    end = lambda sign: F.struct((F.col("level") * -sign).alias("order"), "game_num", "played_at", "wins", "level")
+    levels = played.select("player", "match_id", "sheet_row", BLOCK, "all_games", "game_num", "played_at", "wins", level(F.col("wins"), F.col("game_num")).alias("level"), start(-1).alias("low"), start(1).alias("high"))
+
+    def stretch(kind: str, first: Column, last: Column, sign: int) -> Column:
+        gain = last["level"] - first["level"]
+        found = F.struct(
+            F.lit(kind).alias("kind"), (gain * -sign).alias("rank"), last["game_num"].alias("last_game"), (-first["game_num"]).alias("shortest"),
+            first["game_num"].alias("first_game"), first["played_at"].alias("started"), last["played_at"].alias("ended"),
+            (last["wins"] - first["wins"]).alias("wins"), (gain.cast("double") / F.col("all_games")).alias("surplus"),
         )
+        return F.when(first.isNotNull(), found)
 
-    both = F.array(stretch("best", F.least("low", "low_before"), 1), stretch("worst", F.greatest("high", "high_before"), -1))
-    best = ends.select("player", F.explode(both).alias("stretch")).groupBy("player", "stretch.kind").agg(F.min("stretch").alias("stretch"))
+    # The games were numbered in this order, so they need not be sorted again.
+    in_block = Window.partitionBy("player", BLOCK).orderBy(*play_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("player").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    ends = levels.withColumns({"low": F.min("low").over(in_block), "high": F.max("high").over(in_block)})
+    blocks = ends.groupBy("player", BLOCK).agg(
+        F.max("all_games").alias("all_games"),
+        F.min(stretch("best", F.col("low"), end(1), 1)).alias("best"), F.min(stretch("worst", F.col("high"), end(-1), -1)).alias("worst"),
+        F.min("low").alias("low"), F.max("high").alias("high"), F.min(end(1)).alias("top"), F.min(end(-1)).alias("bottom"),
+    )
+    handed = blocks.withColumn("low_before", F.min("low").over(earlier)).withColumn("high_before", F.max("high").over(earlier))
+    across = stretch("best", F.col("low_before"), F.col("top"), 1), stretch("worst", F.col("high_before"), F.col("bottom"), -1)
+    found = handed.select("player", F.explode(F.array_compact(F.array("best", "worst", *across))).alias("stretch"))
+    best = found.groupBy("player", "stretch.kind").agg(F.min("stretch").alias("stretch"))
     length = F.col("stretch.last_game") - F.col("stretch.first_game") + 1
     return best.select("player", "kind", "stretch.first_game", "stretch.last_game", "stretch.started", "stretch.ended", length.alias("games"), "stretch.wins", "stretch.surplus")
 

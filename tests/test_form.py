@@ -60,6 +60,20 @@ def test_stretches_equal_all_stretches(spark, results):
         assert (r.ended - r.started).days == r.games - 1
 
 
+def test_stretches_never_gather_a_player_in_one_task(spark):
+    results = "LLWWLWWWLLLLWLWLWWLL" * 20
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        found = form.form_stretches(played(spark, games(results)))
+        got = {r.kind: (r.first_game, r.last_game, round(r.surplus * len(results))) for r in found.collect()}
+        plan = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == best_and_worst(results)
+    joins = [line for line in plan.splitlines() if "SortMergeJoin [player" in line]
+    assert all("_block" in line for line in joins), joins
+
+
 def test_fair_ranking(spark):
     rows = [game("Win" if i % 10 < wins else "Lose", p1=("Tank", hero)) for hero, wins, n in (("Kai", 9, 100), ("Lo", 2, 100), ("Vex", 9, 1)) for i in range(n)]
     rows += games("WWW", "p2")
