@@ -1,14 +1,16 @@
 """Sheets with other column orders and more players than usual. All rows are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import ROSTER, export, game
 from matchboard.operators.clean import normalize_log
 from matchboard.operators.quality import write_quarantine
 from matchboard.plans.sheets import import_sheet
+from matchboard.schema import LINEUP
 from matchboard.session import new_work_folder
 from matchboard.sources.match_log import RosterEntry, log_schema, read_match_log, sheet_roster
-from matchboard.sources.snapshot import read_snapshot, read_snapshot_at, refresh_snapshot, write_snapshot
+from matchboard.sources.snapshot import gathered_by_season, read_snapshot, read_snapshot_at, refresh_snapshot, write_snapshot
 from matchboard.streaming import ingest_snapshot, stream_source
 
 
@@ -71,3 +73,13 @@ def test_snapshot_has_one_file_for_a_small_season(spark):
     rows = [dict(game(), season=f"Season {i % 3}") for i in range(60)]
     path = write_snapshot(normalize_log(export(spark, rows).repartition(8), ROSTER), new_work_folder(spark, "snapshot"))
     assert len(read_snapshot_at(spark, path).inputFiles()) == 3
+
+
+def test_gathering_by_season_changes_no_row(spark):
+    rows = [game(p1=("Tank", "Kai"), p2=(None, "Lo")), game(p3=("Tank", None)), dict(game(), season=None)]
+    matches = normalize_log(export(spark, rows), ROSTER)
+    matches = matches.unionByName(matches.limit(1).withColumns({"lineup": F.lit(None).cast(LINEUP), "sheet_row": F.lit(9).cast("bigint")}))
+    matches = matches.unionByName(matches.limit(1).withColumns({"lineup": F.array().cast(LINEUP), "sheet_row": F.lit(10).cast("bigint")}))
+    gathered = gathered_by_season(matches)
+    assert gathered.schema.simpleString() == matches.schema.simpleString()
+    assert sorted(map(repr, gathered.collect())) == sorted(map(repr, matches.collect()))
