@@ -75,6 +75,13 @@ def test_snapshot_has_one_file_for_a_small_season(spark):
     assert len(read_snapshot_at(spark, path).inputFiles()) == 3
 
 
+def test_clean_rows_of_a_season_are_in_one_file(spark):
+    rows = [dict(game(p1=("Tank", "Kai")), season=f"Season {i % 2}") for i in range(40)]
+    clean, _ = write_quarantine(export(spark, rows).repartition(4), ROSTER, new_work_folder(spark, "quarantine"))
+    files = spark.read.parquet(clean).groupBy("season").agg(F.count_distinct("_metadata.file_path").alias("files"), F.count("*").alias("rows"))
+    assert {tuple(r) for r in files.collect()} == {("Season 0", 1, 20), ("Season 1", 1, 20)}
+
+
 def test_gathering_by_season_changes_no_row(spark):
     rows = [game(p1=("Tank", "Kai"), p2=(None, "Lo")), game(p3=("Tank", None)), dict(game(), season=None)]
     matches = normalize_log(export(spark, rows), ROSTER)
