@@ -14,7 +14,7 @@ from matchboard.operators.clean import normalize_log
 from matchboard.operators.games import player_games
 from matchboard.operators.periods import period_statistics
 from matchboard.plans.publish import read_stat
-from matchboard.plans.updates import update_statistics
+from matchboard.plans.updates import changed_rows, update_statistics
 from matchboard.session import new_work_folder
 
 
@@ -107,3 +107,10 @@ def test_repeated_rows_count_in_an_update(spark):
     moved = update_statistics(log.unionAll(log).unionAll(log), root).where("dimension = 'total' and period = 'all'").collect()
     assert [tuple(r[8:]) for r in moved] == [(1, 0, 3, 0)]
     assert update_statistics(log.where(F.lit(False)), root).where("dimension = 'total' and period = 'all'").first().new_wins == 0
+
+
+def test_only_counted_cells_make_a_changed_row(spark):
+    log = normalize_log(export(spark, [game(p1=("Tank", "Kai")), game("Lose", p1=("Tank", None))]), ROSTER)
+    assert changed_rows(log, log.withColumn("match_id", F.col("match_id") + 5)).collect() == []
+    moved = changed_rows(log, log.withColumn("outcome", F.lit("Win"))).orderBy("sign").collect()
+    assert [(r.sign, r.outcome, r.year, r.lineup[0].hero) for r in moved] == [(-1, "Lose", 2025, None), (1, "Win", 2025, None)]
