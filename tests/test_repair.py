@@ -8,7 +8,8 @@ from itertools import combinations as subsets
 from builders import ROSTER, export, game
 from matchboard.operators.clean import normalize_log
 from matchboard.operators.combinations import hero_combinations
-from matchboard.operators.spellings import curated_log, name_spellings
+from matchboard.operators.packed import PACKED
+from matchboard.operators.spellings import curated_log, name_spellings, without_copies
 
 KAI = ("Tank", "Kai")
 
@@ -66,3 +67,11 @@ def test_combinations_equal_all_subsets(spark):
     found = hero_combinations(matches(spark, rows), min_games=3)
     assert len(expected) == 4 and {(tuple(r[0]), *r[1:]) for r in found.collect()} == expected
     assert hero_combinations(matches(spark, rows[:1]).limit(0)).collect() == []
+
+
+def test_copied_rows_meet_as_packed_text(spark):
+    rows = [dict(game(map_name=name, p1=("Tank", hero)), match_id="1") for name, hero in [("Dock", "Kai"), ("Dock", None), (None, "Kai"), ('"Dock"', "Kai\n"), ("Dock", "Kai")]]
+    kept = without_copies(matches(spark, rows))
+    assert [r.sheet_row for r in kept.orderBy("sheet_row").collect()] == [1, 2, 3, 4]
+    shuffles = [line for line in kept._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
+    assert shuffles and all(PACKED in line and "lineup" not in line for line in shuffles)
