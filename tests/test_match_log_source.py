@@ -90,3 +90,10 @@ def test_gathering_by_season_changes_no_row(spark):
     gathered = gathered_by_season(matches)
     assert gathered.schema.simpleString() == matches.schema.simpleString()
     assert sorted(map(repr, gathered.collect())) == sorted(map(repr, matches.collect()))
+
+
+def test_snapshot_rows_are_shuffled_packed(spark):
+    matches = normalize_log(export(spark, [game(map_name="Dock", p1=("Tank", "Kai"))]), ROSTER)
+    plan = gathered_by_season(matches)._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("RebalancePartitions") :].splitlines()[1]
+    assert "to_json" in below or "structstojson" in below.lower()
