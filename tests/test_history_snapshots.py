@@ -9,7 +9,7 @@ from builders import ROSTER, export, game
 from matchboard.operators import assets, history
 from matchboard.operators.clean import normalize_log
 from matchboard.operators.quality import snapshot_diff
-from matchboard.schema import MATCHES_SCHEMA
+from matchboard.schema import LINEUP, MATCHES_SCHEMA
 from matchboard.session import new_work_folder
 from matchboard.sources import snapshot
 from matchboard.sources.versions import new_version
@@ -113,3 +113,15 @@ def test_snapshot_diff_shuffles_no_lineups(spark):
     assert sorted(r.sheet_row for r in diff.collect()) == [0, 2, 3]
     sides = diff._jdf.queryExecution().optimizedPlan().toString()
     assert sides.count("md5(") == 2
+
+
+def test_images_are_joined_without_shuffling_the_feed(spark):
+    rows = [game(map_name="Dock", p1=("Tank", "Kai"), p3=(None, "Vex")), game(map_name="Dock")]
+    matches = normalize_log(export(spark, rows), ROSTER)
+    files = [("heroes/vex.png", "heroes", "vex.png", 1)]  # made up for this test
+    assets = spark.createDataFrame(files, "path string, kind string, filename string, size_bytes bigint")
+    feed = history.match_feed(matches.unionByName(matches.limit(1).withColumns({"lineup": F.lit(None).cast(LINEUP), "sheet_row": F.lit(9).cast("bigint")})))
+    imaged = history.with_images(feed, assets)
+    people = {r.sheet_row: [(p.player, p.role, p.hero, p.image.endswith("/vex.png")) for p in r.participants] for r in imaged.collect()}
+    assert people == {1: [("Ana", "Tank", "Kai", False), ("Cy", "N/A", "Vex", True)], 2: [], 9: []}
+    assert "hashpartitioning(sheet_row" not in imaged._jdf.queryExecution().executedPlan().toString()
