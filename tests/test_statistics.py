@@ -97,3 +97,10 @@ def test_pairs_and_lineups(spark):
     assert pairs == {("Ana", "Ben"): (5, 5), ("Ana", "Cy"): (1, 0)}
     lineups = {r.lineup: (r.size, r.games) for r in teams.lineup_winrate(matches, 5).collect()}
     assert lineups == {"Ana+Ben": (2, 5)}
+
+
+def test_padded_names_of_a_hero_and_a_map_count_together(spark):
+    rows = [game(map_name=m, outcome=o, p1=("Striker", "Vex ")) for m, o in [("Dock", "Win"), (" Dock", "Lose"), ("Dock ", "Win"), (" ", "Win"), (None, "Win")]]
+    rows += [game(map_name="Dock", p1=("Striker", " "))]
+    got = rates.hero_map_winrate(games_of(spark, rows), 3).collect()
+    assert [tuple(r) for r in got] == [("Ana", "Vex", "Dock", 2, 1, 3, 2 / 3)]
